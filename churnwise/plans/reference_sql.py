@@ -239,7 +239,7 @@ LEFT JOIN late_tickets lt ON a.account_id = lt.account_id
 SCORED_SQL = _PRELUDE + """
 , scored AS (
   SELECT account_id, plan_tier, CASE WHEN churn_flag THEN 1 ELSE 0 END AS label,
-         20.0 / (20 + usage_event_count) AS score
+         CAST(20 AS DOUBLE) / (20 + usage_event_count) AS score
   FROM account_features
 )
 """
