@@ -261,3 +261,16 @@ def build_account_features(typed: TypedTables, observation_end: dt.datetime | No
 def numeric_feature_columns(features: DataFrame) -> list[str]:
     """BIGINT and DOUBLE columns of a feature table, in column order."""
     return [f.name for f in features.schema.fields if f.dataType.typeName() in ("long", "double")]
+
+
+def approx_unique_features(visible_usage: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+    """Per account: HyperLogLog++ estimate of distinct features used, exact event count.
+
+    For accounts with very many distinct features the sketch avoids the (account,
+    feature) shuffle of the exact count; at the default precision small counts are
+    estimated by linear counting and come out exact or off by one.
+    """
+    return visible_usage.groupBy("account_id").agg(
+        F.approx_count_distinct("feature_name", relative_sd).cast("bigint").alias("unique_features_used_approx"),
+        F.count("usage_id").alias("usage_event_count"),
+    )

@@ -136,3 +136,8 @@ def write_account_features(spark: SparkSession, tables_dir: str, output_path: st
 def account_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship job: one point-in-time feature row per account, written to shared storage."""
     return write_account_features(spark, tables_dir, new_work_dir(spark, "account_features"))
+
+
+def approx_unique_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, an approximate distinct-feature count before the cutoff."""
+    return feat.approx_unique_features(usage_at_snapshot(spark, tables_dir))
