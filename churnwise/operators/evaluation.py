@@ -153,7 +153,11 @@ def classification_report(
     scored: DataFrame, threshold: float = DEFAULT_THRESHOLD, group_cols: Sequence[str] = ()
 ) -> DataFrame:
     """Per-class precision, recall, F1 and support, plus accuracy, macro and weighted rows."""
-    counts = confusion_counts(scored, threshold, group_cols)
+    return report_from_counts(confusion_counts(scored, threshold, group_cols), group_cols)
+
+
+def report_from_counts(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """The classification report of confusion counts (tn, fp, fn, tp per group)."""
     tn, fp, fn, tp = (F.col(c) for c in COUNT_COLUMNS)
     total = tn + fp + fn + tp
     s0, s1 = tn + fp, fn + tp

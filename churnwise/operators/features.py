@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.expressions import floor_at, share_equal, share_true
 from churnwise.operators import snapshots as snap
 from churnwise.operators.typed import TypedTables
+from churnwise.session import checkpoint_root
 
 SUBSCRIPTION_FEATURES = (
     "avg_mrr", "max_mrr", "avg_arr", "max_arr", "total_arr", "avg_seats", "max_seats",
@@ -243,9 +244,21 @@ def build_snapshots(typed: TypedTables, observation_end: dt.datetime | None = No
     return snap.snapshot_dates(typed.accounts, first, snap.timestamp_literal(end))
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder, lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def build_account_features(typed: TypedTables, observation_end: dt.datetime | None = None) -> DataFrame:
-    """The point-in-time feature table: one row per account, 55 columns."""
-    snapshots = build_snapshots(typed, observation_end)
+    """The point-in-time feature table: one row per account, 55 columns.
+
+    The per-account snapshots feed four branches (visible subscriptions, usage through
+    them, tickets, account age). They are materialised once with a reliable checkpoint so
+    the accounts, subscriptions and churn events behind them are scanned once, not once
+    per branch.
+    """
+    snapshots = materialise(build_snapshots(typed, observation_end))
     visible_subs = snap.subscriptions_at_snapshot(typed.subscriptions, snapshots)
     visible_usage = snap.usage_at_snapshot(typed.feature_usage, visible_subs)
     visible_tickets = snap.tickets_at_snapshot(typed.support_tickets, snapshots)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import profiling as prof
+from churnwise.operators.features import materialise
 from churnwise.plans.feature_jobs import account_features_frame
 from churnwise.plans.reference_sql import FEATURES_PRELUDE_SQL, TYPED_ACCOUNTS_SQL
 from churnwise.sources.tables import read_raw_table, read_raw_tables
@@ -41,12 +42,12 @@ def churn_rate_by_plan_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of the twelve numeric features with the largest standard deviation."""
-    return prof.numeric_summary(account_features_frame(spark, tables_dir))
+    return prof.numeric_summary(materialise(account_features_frame(spark, tables_dir)))
 
 
 def approx_numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As numeric_summary, with sketch-based quartiles for very large feature tables."""
-    return prof.numeric_summary(account_features_frame(spark, tables_dir), exact=False)
+    return prof.numeric_summary(materialise(account_features_frame(spark, tables_dir)), exact=False)
 
 
 def churned_vs_retained_means(spark: SparkSession, tables_dir: str) -> DataFrame:

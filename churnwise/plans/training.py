@@ -113,28 +113,58 @@ def prepare_rows(features: DataFrame, seed: int = DEFAULT_SEED, config: Training
     return rows.checkpoint(eager=True)
 
 
-def fit_model(name: str, rows: DataFrame, fit_splits: tuple[str, ...], config: TrainingConfig):
-    """Fit preprocessing, class weights and one classifier on the given splits."""
+@dataclass
+class FittedInputs:
+    """Preprocessing fitted on some splits, and the design rows of every split."""
+
+    preprocessor: pp.Preprocessor
+    design: DataFrame
+    fit_splits: tuple[str, ...]
+
+    def release(self) -> None:
+        self.design.unpersist()
+
+
+def fit_inputs(rows: DataFrame, fit_splits: tuple[str, ...]) -> FittedInputs:
+    """Fit preprocessing and class weights on ``fit_splits``; design all rows with them.
+
+    The design rows are persisted because every classifier fitted on these splits, and
+    every scoring pass, reads them.
+    """
     fit_rows = rows.where(F.col("split").isin(*fit_splits))
     prep = pp.fit_preprocessing(fit_rows)
     weights = pp.class_weights(fit_rows)
-    design = prep.design(rows, keep=("account_id", "label", "split")).withColumn(
-        "weight", pp.weight_column(weights)
+    design = (
+        prep.design(rows, keep=("account_id", "label", "split"))
+        .withColumn("weight", pp.weight_column(weights))
+        .persist()
     )
-    train = design.where(F.col("split").isin(*fit_splits))
+    return FittedInputs(prep, design, tuple(fit_splits))
+
+
+def fit_classifier(name: str, inputs: FittedInputs, config: TrainingConfig):
+    """Fit one classifier on the fit splits of ``inputs``."""
+    train = inputs.design.where(F.col("split").isin(*inputs.fit_splits))
     if name == LOGISTIC_REGRESSION:
-        model = ml.fit_logistic_regression(train)
-    elif name == RANDOM_FOREST:
-        model = ml.fit_random_forest(train, num_trees=config.num_trees, max_depth=config.max_depth, seed=config.seed)
-    else:
-        raise ValueError(f"unknown model {name!r}")
-    return model, prep, design
+        return ml.fit_logistic_regression(train)
+    if name == RANDOM_FOREST:
+        return ml.fit_random_forest(train, num_trees=config.num_trees, max_depth=config.max_depth, seed=config.seed)
+    raise ValueError(f"unknown model {name!r}")
+
+
+def fit_model(name: str, rows: DataFrame, fit_splits: tuple[str, ...], config: TrainingConfig):
+    """Fit preprocessing, class weights and one classifier on the given splits."""
+    inputs = fit_inputs(rows, fit_splits)
+    return fit_classifier(name, inputs, config), inputs.preprocessor, inputs.design
 
 
 def metric_set(scored: DataFrame, threshold: float) -> dict:
     """Evaluation metrics of a scored split as a plain dictionary."""
     row = ev.evaluate(scored, threshold).first().asDict()
-    report = {r["label"]: r.asDict() for r in ev.classification_report(scored, threshold).collect()}
+    counts = scored.sparkSession.createDataFrame(
+        [tuple(int(row[k]) for k in ev.COUNT_COLUMNS)], "tn bigint, fp bigint, fn bigint, tp bigint"
+    )
+    report = {r["label"]: r.asDict() for r in ev.report_from_counts(counts).collect()}
 
     def cls(label: str) -> dict:
         e = report[label]
@@ -165,16 +195,25 @@ def train_and_evaluate(
     config = config or TrainingConfig()
     rows = prepare_rows(features, config=config)
     run = TrainingRun(rows=rows, config=config, output_dir=output_dir)
+    first = fit_inputs(rows, ("train",))
+    second = fit_inputs(rows, ("train", "validation"))
     for name in config.models:
-        model, prep, design = fit_model(name, rows, ("train",), config)
-        val_scored = ml.churn_scores(model, design.where(F.col("split") == "validation"), keep=("account_id", "label"))
+        model = fit_classifier(name, first, config)
+        val_scored = ml.churn_scores(
+            model, first.design.where(F.col("split") == "validation"), keep=("account_id", "label")
+        ).persist()
         best = ev.best_threshold(ev.threshold_sweep(val_scored, config.thresholds)).first()
         threshold = float(best["threshold"])
         validation = metric_set(val_scored, threshold)
+        val_scored.unpersist()
 
-        refit, refit_prep, refit_design = fit_model(name, rows, ("train", "validation"), config)
-        test_scored = ml.churn_scores(refit, refit_design.where(F.col("split") == "test"), keep=("account_id", "label"))
+        refit = fit_classifier(name, second, config)
+        refit_prep = second.preprocessor
+        test_scored = ml.churn_scores(
+            refit, second.design.where(F.col("split") == "test"), keep=("account_id", "label")
+        ).persist()
         test = metric_set(test_scored, threshold)
+        test_scored.unpersist()
 
         names = refit_prep.feature_names()
         model_path = f"{output_dir.rstrip('/')}/models/{_slug(name)}"
@@ -202,6 +241,8 @@ def train_and_evaluate(
                 preprocessor=refit_prep,
             )
         )
+    first.release()
+    second.release()
     write_reports(spark, run)
     return run
 
