@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.operators.quantiles import exact_medians
@@ -153,9 +153,11 @@ def fit_modes(fit: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
         return {}
     entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
     counts = fit.select(F.inline(entries)).where(F.col("value").isNotNull()).groupBy("column", "value").count()
-    w = Window.partitionBy("column").orderBy(F.desc("count"), F.asc("value"))
-    top = counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").collect()
-    found = {r["column"]: r["value"] for r in top}
+    # Highest count first, then the smallest value: the minimum of (-count, value). A
+    # partially aggregated min_by, so no task holds all distinct values of a column.
+    order = F.struct((-F.col("count")).alias("neg_count"), F.col("value").alias("value"))
+    top = counts.groupBy("column").agg(F.min_by("value", order).alias("mode")).collect()
+    found = {r["column"]: r["mode"] for r in top}
     return {c: found.get(c) for c in columns}
 
 
