@@ -180,9 +180,10 @@ def key_integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per key or reference column: rows, nulls, distinct and repeated values, orphans.
 
     All checked columns are melted into one (table, column, value) frame and reduced to
-    distinct values with row counts in a single aggregation; orphans are then found by
-    anti-joining those distinct values (not the raw rows) with the referenced keys, so
-    a hot value is joined once rather than once per row.
+    distinct values with row counts in a single aggregation. Each reference column's
+    distinct values are then left-joined with the distinct values of the key they refer
+    to (value to value, so a hot value is joined once, not once per row), and one grouped
+    aggregation yields every count.
     """
     by_table: dict[str, list[str]] = {}
     for table, column, _ in INTEGRITY_COLUMNS:
@@ -197,39 +198,46 @@ def key_integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         long = long.unionByName(p)
     values = long.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("c"))
-    values = values.persist()
-    summary = values.groupBy("table_name", "column_name").agg(
-        F.sum("c").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("c"))), F.lit(0)).alias("null_values"),
-        F.count("value").alias("distinct_values"),
-        F.count_if(F.col("value").isNotNull() & (F.col("c") > 1)).alias("repeated_values"),
-    )
-    orphan_parts = []
+
+    ref_table, ref_column = F.lit(None).cast("string"), F.lit(None).cast("string")
     for table, column, ref in INTEGRITY_COLUMNS:
-        if ref is None:
-            continue
-        refs = values.where((F.col("table_name") == ref[0]) & (F.col("column_name") == ref[1]) & F.col("value").isNotNull())
-        mine = values.where((F.col("table_name") == table) & (F.col("column_name") == column) & F.col("value").isNotNull())
-        orphans = mine.join(refs.select("value"), "value", "left_anti").agg(
-            F.coalesce(F.sum("c"), F.lit(0)).alias("orphan_rows")
-        )
-        orphan_parts.append(orphans.select(F.lit(table).alias("_t"), F.lit(column).alias("_c"), "orphan_rows"))
-    orphans_all = orphan_parts[0]
-    for p in orphan_parts[1:]:
-        orphans_all = orphans_all.unionByName(p)
-    out = summary.join(
-        orphans_all,
-        (summary["table_name"] == orphans_all["_t"]) & (summary["column_name"] == orphans_all["_c"]),
+        if ref is not None:
+            here = (F.col("table_name") == table) & (F.col("column_name") == column)
+            ref_table = F.when(here, F.lit(ref[0])).otherwise(ref_table)
+            ref_column = F.when(here, F.lit(ref[1])).otherwise(ref_column)
+    referenced = {ref for _, _, ref in INTEGRITY_COLUMNS if ref is not None}
+    is_referenced = None
+    for t, c in referenced:
+        cond = (F.col("table_name") == t) & (F.col("column_name") == c)
+        is_referenced = cond if is_referenced is None else is_referenced | cond
+    keys = values.where(is_referenced & F.col("value").isNotNull()).select(
+        F.col("table_name").alias("_kt"), F.col("column_name").alias("_kc"), F.col("value").alias("_kv"),
+        F.lit(True).alias("_known"),
+    )
+    annotated = values.withColumns({"_rt": ref_table, "_rc": ref_column})
+    joined = annotated.join(
+        keys,
+        (annotated["_rt"] == keys["_kt"]) & (annotated["_rc"] == keys["_kc"]) & (annotated["value"] == keys["_kv"]),
         "left",
     )
-    return out.select(
+    c, value = F.col("c"), F.col("value")
+    orphan = F.when(value.isNotNull() & F.col("_known").isNull(), c).otherwise(F.lit(0))
+    summary = joined.groupBy("table_name", "column_name").agg(
+        F.sum(c).alias("rows"),
+        F.coalesce(F.sum(F.when(value.isNull(), c)), F.lit(0)).alias("null_values"),
+        F.count(value).alias("distinct_values"),
+        F.count_if(value.isNotNull() & (c > 1)).alias("repeated_values"),
+        F.sum(orphan).alias("orphans"),
+        F.max(F.col("_rt")).alias("_rt"),
+    )
+    return summary.select(
         "table_name",
         "column_name",
         F.col("rows").cast("bigint").alias("rows"),
         F.col("null_values").cast("bigint").alias("null_values"),
         F.col("distinct_values").cast("bigint").alias("distinct_values"),
         F.col("repeated_values").cast("bigint").alias("repeated_values"),
-        F.col("orphan_rows").cast("bigint").alias("orphan_rows"),
+        F.when(F.col("_rt").isNotNull(), F.col("orphans")).cast("bigint").alias("orphan_rows"),
     )
 
 

@@ -54,3 +54,29 @@ def test_approximate_summary_keeps_exact_statistics(spark, mid_dir):
     for name, row in exact.items():
         for stat in ("count", "mean", "std", "min", "max"):
             assert approx[name][stat] == pytest.approx(row[stat])
+
+
+def test_approximate_quartiles_are_within_rank_tolerance(spark, mid_dir):
+    from churnwise.plans.feature_jobs import account_features_frame
+
+    features = account_features_frame(spark, mid_dir).toPandas()
+    for row in jobs.approx_numeric_summary(spark, mid_dir).collect():
+        col = features[row["feature"]].dropna().astype(float).tolist()
+        for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+            assert _rank_ok(col, row[name], q), (row["feature"], name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_distinct_features_within_five_percent(spark, folder):
+    import math
+
+    from churnwise.plans import feature_jobs
+
+    path = tables_dir(folder)
+    exact = {r["account_id"]: r for r in feature_jobs.usage_features(spark, path).collect()}
+    approx = {r["account_id"]: r for r in feature_jobs.approx_unique_features(spark, path).collect()}
+    assert exact.keys() == approx.keys()
+    for key, row in exact.items():
+        bound = math.ceil(0.05 * row["unique_features_used"])
+        assert abs(approx[key]["unique_features_used_approx"] - row["unique_features_used"]) <= bound
+        assert approx[key]["usage_event_count"] == row["usage_event_count"]

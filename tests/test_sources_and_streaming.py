@@ -121,3 +121,21 @@ def test_stream_resumes_and_counts_each_row_once(spark, usage_landing):
         .collect()
     }
     assert got == expected
+
+
+def test_export_folder_reader_feeds_checksums(spark):
+    from churnwise.sources.tables import read_export_folder
+
+    root = tempfile.mkdtemp(prefix="exports-")
+    os.makedirs(os.path.join(root, "data", "raw"))
+    # Made-up export files for the test.
+    contents = {"data/raw/a.csv": b"id\n1\n", "data/raw/b.csv": b"id\r\n2\r\n"}
+    for rel, body in contents.items():
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(body)
+    files = read_export_folder(spark, root)
+    assert sorted(r["path"] for r in files.collect()) == sorted(contents)
+    manifest = spark.createDataFrame(
+        [(f"{hashlib.sha256(body).hexdigest()}  {rel}",) for rel, body in contents.items()], "line string"
+    )
+    assert checksums_pass(verify_checksums(files, manifest))
