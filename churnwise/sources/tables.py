@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwise.schemas import (
     CHECKSUM_MANIFEST_SCHEMA,
@@ -76,8 +77,6 @@ def read_export_folder(spark: SparkSession, root: str, pattern: str = "*") -> Da
     Paths are made relative to ``root`` so they compare with manifest entries. Uses the
     ``binaryFile`` source, which reads each file whole (at most 2 GB per file).
     """
-    from pyspark.sql import functions as F
-
     base = root.rstrip("/")
     frame = (
         spark.read.format("binaryFile")
@@ -86,14 +85,10 @@ def read_export_folder(spark: SparkSession, root: str, pattern: str = "*") -> Da
         .load(root)
     )
     return frame.select(
-        F.regexp_replace(F.col("path"), r"^.*?" + _escape_regex(base) + "/", "").alias("path"),
+        # Drop everything up to and including the root (the scheme prefix too), quoted
+        # literally so characters of the root are not read as a pattern.
+        F.regexp_replace(F.col("path"), r"^.*?\Q" + base + r"\E/", "").alias("path"),
         F.col("modificationTime").alias("modification_time"),
         "length",
         "content",
     )
-
-
-def _escape_regex(text: str) -> str:
-    import re
-
-    return re.escape(text)
