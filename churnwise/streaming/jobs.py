@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.parsing import parse_date_text, parse_flag
 from churnwise.schemas import RAW_SCHEMAS
 from churnwise.session import local_path, new_work_dir
-from churnwise.streaming.keyed_table import KeyedTableWriter, read_current
+from churnwise.streaming.keyed_table import DEFAULT_COMPACT_EVERY, KeyedTableWriter, read_current
 
 
 def table_stream(spark: SparkSession, tables_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,13 +38,23 @@ def table_stream(spark: SparkSession, tables_dir: str, table: str, max_files_per
 
 
 def run_keyed_aggregation(
-    aggregated: DataFrame, keys: list[str], table_path: str, checkpoint_path: str, available_now: bool = True
+    aggregated: DataFrame,
+    keys: list[str],
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ):
-    """Start the stateful aggregation with a keyed upsert sink; returns the query."""
+    """Start the stateful aggregation with a keyed upsert sink; returns the query.
+
+    ``available_now`` processes everything that has landed, in as many micro-batches as
+    the source's per-trigger limits make, and stops; otherwise the query keeps running
+    with a one-minute trigger.
+    """
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(KeyedTableWriter(table_path, keys))
+        .foreachBatch(KeyedTableWriter(table_path, keys, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -124,7 +134,7 @@ def _run(spark: SparkSession, tables_dir: str, table: str, build, keys: list[str
     stream = table_stream(spark, tables_dir, table)
     query = run_keyed_aggregation(build(stream), keys, f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
-    result = read_current(spark, f"{work}/table")
+    result = read_current(spark, f"{work}/table", keys)
     if result is None:
         empty = build(spark.createDataFrame([], RAW_SCHEMAS[table]))
         return empty

@@ -89,7 +89,8 @@ def usage_landing(spark, small_dir):
     return folder, usage
 
 
-def test_stream_resumes_and_counts_each_row_once(spark, usage_landing):
+@pytest.mark.parametrize("compact_every", [1, 2, 20])
+def test_stream_resumes_and_counts_each_row_once(spark, usage_landing, compact_every):
     landing, usage = usage_landing
     stage = tempfile.mkdtemp(prefix="stream-")
     table, ckpt, source = f"{stage}/table", f"{stage}/ckpt", f"{stage}/in/feature_usage.parquet"
@@ -103,7 +104,9 @@ def test_stream_resumes_and_counts_each_row_once(spark, usage_landing):
 
     def run():
         stream = sj.table_stream(spark, f"{stage}/in", "feature_usage", max_files_per_trigger=1)
-        q = sj.run_keyed_aggregation(sj.subscription_usage_updates(stream), ["subscription_id"], table, ckpt)
+        q = sj.run_keyed_aggregation(
+            sj.subscription_usage_updates(stream), ["subscription_id"], table, ckpt, compact_every=compact_every
+        )
         q.awaitTermination()
 
     land(batches[0])
@@ -112,7 +115,7 @@ def test_stream_resumes_and_counts_each_row_once(spark, usage_landing):
     land(batches[2])
     land(batches[3])
     run()
-    got = {r["subscription_id"]: (r["events"], r["total_usage_count"]) for r in read_current(spark, table).collect()}
+    got = {r["subscription_id"]: (r["events"], r["total_usage_count"]) for r in read_current(spark, table, ["subscription_id"]).collect()}
     expected = {
         r["subscription_id"]: (r["events"], r["total"])
         for r in usage.where(F.col("subscription_id").isNotNull())
