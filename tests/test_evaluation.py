@@ -68,3 +68,58 @@ def test_results_do_not_depend_on_partitioning(spark):
     other = ev.evaluate(scored.repartition(13), 0.5).first()
     assert base["roc_auc"] == pytest.approx(other["roc_auc"], abs=1e-12)
     assert base["average_precision"] == pytest.approx(other["average_precision"], abs=1e-12)
+
+
+def _brute(rows, t):
+    pos = [s for s, y in rows if y == 1]
+    neg = [s for s, y in rows if y == 0]
+    tp = sum(1 for s in pos if s >= t)
+    fp = sum(1 for s in neg if s >= t)
+    auc = None
+    if pos and neg:
+        auc = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
+    ap = None
+    if pos:
+        ap = 0.0
+        for s in sorted({s for s, _ in rows}, reverse=True):
+            at = [y for v, y in rows if v >= s]
+            ps = sum(1 for v, y in rows if v == s and y == 1)
+            ap += ps / len(pos) * (sum(at) / len(at))
+    return tp, fp, auc, ap
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_grouped_evaluation_matches_brute_force(spark, seed):
+    import random
+
+    rnd = random.Random(seed)
+    groups = ["Basic", "Pro", None, "Enterprise"]
+    rows = []
+    for _ in range(400):
+        g = rnd.choice(groups)
+        score = rnd.choice([0.1, 0.25, 0.4, 0.5, 0.5, 0.75, 0.9]) if rnd.random() < 0.7 else rnd.random()
+        label = int(rnd.random() < score)
+        rows.append((g, score, label))
+    rows.append(("Only", 0.3, 0))
+    df = spark.createDataFrame(rows, "plan_tier string, score double, label int").repartition(seed + 3)
+    got = {r["plan_tier"]: r for r in ev.evaluate(df, 0.5, ("plan_tier",)).collect()}
+    assert set(got) == set(groups) | {"Only"}
+    for g in got:
+        mine = [(s, y) for gg, s, y in rows if gg == g]
+        tp, fp, auc, ap = _brute(mine, 0.5)
+        assert got[g]["tp"] == tp and got[g]["fp"] == fp
+        assert got[g]["tp"] + got[g]["fp"] + got[g]["fn"] + got[g]["tn"] == len(mine)
+        if auc is None:
+            assert got[g]["roc_auc"] is None
+        else:
+            assert got[g]["roc_auc"] == pytest.approx(auc, abs=1e-12)
+        if ap is None:
+            assert got[g]["average_precision"] is None
+        else:
+            assert got[g]["average_precision"] == pytest.approx(ap, abs=1e-12)
+    sweep = {(r["plan_tier"], r["threshold"]): r for r in ev.threshold_sweep(df, group_cols=("plan_tier",)).collect()}
+    for g in groups:
+        mine = [(s, y) for gg, s, y in rows if gg == g]
+        for t in (0.05, 0.4, 0.5, 0.77, 0.95):
+            tp, fp, _, _ = _brute(mine, t)
+            assert (sweep[(g, t)]["tp"], sweep[(g, t)]["fp"]) == (tp, fp)
