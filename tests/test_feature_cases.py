@@ -210,3 +210,20 @@ def test_usage_join_survives_a_hot_subscription(spark):
         "account_id", "usage_event_count", "unique_features_used").collect()}
     assert rows["BIG"]["usage_event_count"] == 3000 and rows["BIG"]["unique_features_used"] == 7
     assert sum(r["usage_event_count"] for r in rows.values()) == 3050
+
+
+def test_flagship_scans_read_only_needed_columns(spark, small_dir):
+    import contextlib
+    import io
+
+    from churnwise.plans.feature_jobs import account_features_frame
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        account_features_frame(spark, small_dir).explain("formatted")
+    plan = buf.getvalue()
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas, plan
+    for unused in ("feedback_text", "reason_code", "refund_amount_usd", "plan_tier:string,seats:bigint,mrr"):
+        assert all(unused not in s for s in schemas), unused
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
