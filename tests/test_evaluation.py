@@ -123,3 +123,21 @@ def test_grouped_evaluation_matches_brute_force(spark, seed):
         for t in (0.05, 0.4, 0.5, 0.77, 0.95):
             tp, fp, _, _ = _brute(mine, t)
             assert (sweep[(g, t)]["tp"], sweep[(g, t)]["fp"]) == (tp, fp)
+
+
+@pytest.mark.parametrize(
+    "tn,fp,fn,tp,accuracy,precision,recall,f1",
+    [
+        (71, 7, 10, 12, 0.8300, 0.6316, 0.5455, 0.5854),
+        (65, 13, 7, 15, 0.8000, 0.5357, 0.6818, 0.6000),
+        (74, 4, 11, 11, 0.8500, 0.7333, 0.5000, 0.5946),
+        (70, 8, 7, 15, 0.8500, 0.6522, 0.6818, 0.6667),
+    ],
+)
+def test_published_confusion_matrices(spark, tn, fp, fn, tp, accuracy, precision, recall, f1):
+    pairs = [(0.1, 0)] * tn + [(0.9, 0)] * fp + [(0.1, 1)] * fn + [(0.9, 1)] * tp
+    row = ev.threshold_metrics(_scored(spark, pairs), 0.5).first()
+    assert row["accuracy"] == pytest.approx(accuracy, abs=5e-5)
+    assert row["precision"] == pytest.approx(precision, abs=5e-5)
+    assert row["recall"] == pytest.approx(recall, abs=5e-5)
+    assert row["f1"] == pytest.approx(f1, abs=5e-5)
