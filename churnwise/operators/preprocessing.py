@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.operators.quantiles import exact_medians
+from churnwise.operators.quantiles import approx_medians, exact_medians
 
 KEY = "account_id"
 LABEL = "label"
@@ -181,10 +181,15 @@ def fit_categories(fit: DataFrame, columns: Sequence[str], max_categories: int =
     return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in cats.items()}
 
 
-def fit_preprocessing(fit: DataFrame, roles: Roles | None = None) -> Preprocessor:
-    """Fit median imputation, standard scaling, mode imputation and one-hot categories."""
+def fit_preprocessing(fit: DataFrame, roles: Roles | None = None, exact_median: bool = True) -> Preprocessor:
+    """Fit median imputation, standard scaling, mode imputation and one-hot categories.
+
+    ``exact_median=False`` takes medians from quantile sketches (rank error below 1/10,000
+    of the rows), which avoids shuffling every distinct value of every numeric column
+    when the fit set is very large.
+    """
     roles = roles or column_roles(fit)
-    medians = exact_medians(fit, roles.numeric)
+    medians = exact_medians(fit, roles.numeric) if exact_median else approx_medians(fit, roles.numeric)
     numeric = [c for c in roles.numeric if medians.get(c) is not None]
     dropped = [c for c in roles.numeric if medians.get(c) is None]
     means: dict[str, float] = {}

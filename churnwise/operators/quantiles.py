@@ -109,3 +109,12 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | No
     q = exact_quantiles(melt(df, columns), [0.5])
     found = {r["feature"]: r[quantile_column(0.5)] for r in q.collect()}
     return {c: found.get(c) for c in columns}
+
+
+def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> dict[str, float | None]:
+    """Sketch-based median of each column (nulls ignored) as driver-side statistics."""
+    if not columns:
+        return {}
+    q = approx_quantiles(melt(df, columns), [0.5], accuracy)
+    found = {r["feature"]: r[quantile_column(0.5)] for r in q.collect()}
+    return {c: found.get(c) for c in columns}

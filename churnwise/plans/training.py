@@ -45,6 +45,7 @@ class TrainingConfig:
     max_depth: int = 8
     thresholds: tuple[float, ...] = ev.DEFAULT_THRESHOLDS
     models: tuple[str, ...] = (LOGISTIC_REGRESSION, RANDOM_FOREST)
+    exact_median: bool = True
 
 
 @dataclass
@@ -125,14 +126,14 @@ class FittedInputs:
         self.design.unpersist()
 
 
-def fit_inputs(rows: DataFrame, fit_splits: tuple[str, ...]) -> FittedInputs:
+def fit_inputs(rows: DataFrame, fit_splits: tuple[str, ...], exact_median: bool = True) -> FittedInputs:
     """Fit preprocessing and class weights on ``fit_splits``; design all rows with them.
 
     The design rows are persisted because every classifier fitted on these splits, and
     every scoring pass, reads them.
     """
     fit_rows = rows.where(F.col("split").isin(*fit_splits))
-    prep = pp.fit_preprocessing(fit_rows)
+    prep = pp.fit_preprocessing(fit_rows, exact_median=exact_median)
     weights = pp.class_weights(fit_rows)
     design = (
         prep.design(rows, keep=("account_id", "label", "split"))
@@ -154,7 +155,7 @@ def fit_classifier(name: str, inputs: FittedInputs, config: TrainingConfig):
 
 def fit_model(name: str, rows: DataFrame, fit_splits: tuple[str, ...], config: TrainingConfig):
     """Fit preprocessing, class weights and one classifier on the given splits."""
-    inputs = fit_inputs(rows, fit_splits)
+    inputs = fit_inputs(rows, fit_splits, config.exact_median)
     return fit_classifier(name, inputs, config), inputs.preprocessor, inputs.design
 
 
@@ -195,8 +196,8 @@ def train_and_evaluate(
     config = config or TrainingConfig()
     rows = prepare_rows(features, config=config)
     run = TrainingRun(rows=rows, config=config, output_dir=output_dir)
-    first = fit_inputs(rows, ("train",))
-    second = fit_inputs(rows, ("train", "validation"))
+    first = fit_inputs(rows, ("train",), config.exact_median)
+    second = fit_inputs(rows, ("train", "validation"), config.exact_median)
     for name in config.models:
         model = fit_classifier(name, first, config)
         val_scored = ml.churn_scores(

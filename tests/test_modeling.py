@@ -130,3 +130,12 @@ def test_models_score_in_unit_interval_and_forest_has_importances(spark):
     assert a == b
     preds = ml.predictions(ml.churn_scores(logit, design), 0.5).collect()
     assert all(p["prediction"] == int(p["score"] >= 0.5) for p in preds)
+
+
+def test_sketch_medians_are_actual_middle_values(spark):
+    rows = [(i, float(i)) for i in range(1001)]
+    df = spark.createDataFrame(rows, "account_id bigint, x double")
+    exact = pp.fit_preprocessing(df)
+    sketch = pp.fit_preprocessing(df, exact_median=False)
+    assert exact.medians["x"] == 500.0
+    assert abs(sketch.medians["x"] - 500.0) <= 0.01 * 1001
