@@ -142,3 +142,50 @@ def test_export_folder_reader_feeds_checksums(spark):
         [(f"{hashlib.sha256(body).hexdigest()}  {rel}",) for rel, body in contents.items()], "line string"
     )
     assert checksums_pass(verify_checksums(files, manifest))
+
+
+def _python_date(text):
+    import datetime as dt
+    import re
+
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?", text):
+        return None
+    head, rest = text[:10], text[11:]
+    try:
+        day = dt.date.fromisoformat(head)
+        if not rest:
+            return dt.datetime(day.year, day.month, day.day)
+        hh, mm, ss = int(rest[0:2]), int(rest[3:5]), int(rest[6:8])
+        frac = rest[9:] if len(rest) > 8 else ""
+        micros = int((frac + "000000")[:6]) if frac else 0
+        return dt.datetime(day.year, day.month, day.day, hh, mm, ss, micros)
+    except ValueError:
+        return None
+
+
+def _python_flag(text):
+    return text is not None and text.strip(" \t\n\r\x0b\x0c").lower() in ("true", "1", "yes")
+
+
+def test_typing_rules_match_plain_python_on_random_text(spark):
+    import random
+
+    rnd = random.Random(11)
+    words = ["True", "true", " TRUE", "yes ", "YES", "1", "\n1\t", "0", "no", "False", "t", "y", "1.0", "", "N/A",
+             "unknown", "\x0bYes\x0c", "tru e", "yesyes"]
+    texts = []
+    for _ in range(400):
+        y, m, d = rnd.randint(1990, 2030), rnd.randint(0, 13), rnd.randint(0, 32)
+        hh, mi, ss = rnd.randint(0, 25), rnd.randint(0, 61), rnd.randint(0, 61)
+        base = f"{y:04d}-{m:02d}-{d:02d}"
+        texts.append(rnd.choice([
+            base, f"{base} {hh:02d}:{mi:02d}:{ss:02d}", f"{base}T{hh:02d}:{mi:02d}:{ss:02d}",
+            f"{base} {hh:02d}:{mi:02d}:{ss:02d}.{rnd.randint(0, 999999)}", f"{d:02d}/{m:02d}/{y}",
+            f" {base}", f"{base}\n", base.replace("-", "/"), f"{y}-{m}-{d}",
+        ]))
+    texts += words + [None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select("i", parse_date_text("t").alias("d"), parse_flag("t").alias("f")).orderBy("i").collect()
+    for row, text in zip(got, texts):
+        assert row["d"] == _python_date(text), repr(text)
+        assert row["f"] == _python_flag(text), repr(text)
