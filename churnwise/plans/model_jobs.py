@@ -242,7 +242,7 @@ k AS (SELECT label, n, (6 * n + 5) // 10 AS tr, (8 * n + 5) // 10 - (6 * n + 5)
              n - (8 * n + 5) // 10 AS te FROM c),
 s AS (SELECT 'train' AS split, label, tr AS m FROM k UNION ALL SELECT 'validation', label, va FROM k
       UNION ALL SELECT 'test', label, te FROM k)
-SELECT split, sum(m) AS rows, sum(m * label) / sum(m) AS churn_rate,
+SELECT split, CAST(sum(m) AS BIGINT) AS rows, sum(m * label) / sum(m) AS churn_rate,
        round_even(sum(m * label) / sum(m) * 100, 1) AS churn_rate_pct
 FROM s GROUP BY split
 """
@@ -282,7 +282,7 @@ cats AS (""" + " UNION ALL ".join(
 ) + """),
 vals AS (""" + " UNION ALL ".join(f"SELECT account_id, '{c}' AS source_column, {c} AS v FROM imp" for c in _TEXT) + """)
 SELECT v.account_id, c.source_column, c.category, c.source_column || '_' || c.category AS feature,
-       CASE WHEN v.v = c.category THEN 1.0 ELSE 0.0 END AS indicator
+       CAST(CASE WHEN v.v = c.category THEN 1.0 ELSE 0.0 END AS DOUBLE) AS indicator
 FROM vals v JOIN cats c ON v.source_column = c.source_column
 """
 
