@@ -218,17 +218,8 @@ def train_and_evaluate(
 
         names = refit_prep.feature_names()
         model_path = f"{output_dir.rstrip('/')}/models/{_slug(name)}"
-        refit.write().overwrite().save(f"{model_path}/model")
-        sidecar = {
-            "model": name,
-            "kind": MODEL_KINDS[name],
-            "threshold": threshold,
-            "threshold_selection_metric": SELECTION_METRIC,
-            "validation_metrics": validation,
-            "test_metrics": test,
-            "preprocessing": refit_prep.to_dict(),
-        }
-        write_text_document(spark, json.dumps(sidecar), f"{model_path}/metadata")
+        save_model(spark, refit, name, refit_prep, threshold, model_path,
+                   {"validation_metrics": validation, "test_metrics": test})
         run.results.append(
             ModelResult(
                 name=name,
@@ -265,6 +256,41 @@ def read_importance_report(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def save_model(
+    spark: SparkSession,
+    model,
+    name: str,
+    preprocessor: pp.Preprocessor,
+    threshold: float,
+    model_path: str,
+    extra: dict | None = None,
+) -> None:
+    """Save a fitted model with its preprocessing, threshold and metrics (JSON sidecar)."""
+    model.write().overwrite().save(f"{model_path}/model")
+    sidecar = {
+        "model": name,
+        "kind": MODEL_KINDS[name],
+        "threshold": float(threshold),
+        "threshold_selection_metric": SELECTION_METRIC,
+        "preprocessing": preprocessor.to_dict(),
+        **(extra or {}),
+    }
+    write_text_document(spark, json.dumps(sidecar), f"{model_path}/metadata")
+
+
+def score_with_saved_model(spark: SparkSession, model_path: str, features: DataFrame) -> DataFrame:
+    """Score feature rows with a saved model: account_id, score and prediction.
+
+    ``features`` are feature-table rows (as built by the feature jobs); the saved
+    preprocessing is applied as projections and the saved threshold decides the
+    prediction (score >= threshold).
+    """
+    model, meta, prep = load_saved_model(spark, model_path)
+    design = prep.design(pp.features_and_label(features) if "churn_flag" in features.columns else features)
+    scored = ml.churn_scores(model, design, keep=("account_id",))
+    return ml.predictions(scored, float(meta["threshold"]))
+
+
 def load_saved_model(spark: SparkSession, model_path: str):
     """A saved model with its metadata: (model, metadata dict, Preprocessor)."""
     from churnwise.sources.sinks import read_text_document

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from churnwise.functions.parsing import null_missing_tokens
+from churnwise.schemas import RAW_SCHEMAS
+from churnwise.sources.tables import RawTables
 
 
 def read_headed_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
@@ -45,3 +47,15 @@ def read_headed_csv(spark: SparkSession, path: str, schema: StructType, multilin
             value = F.lit(None).cast(field.dataType)
         cols.append(value.alias(field.name))
     return raw.select(*cols)
+
+
+def read_raw_tables_csv(spark: SparkSession, csv_root: str) -> RawTables:
+    """The five raw exports from headed CSV files under ``<csv_root>/<table>``.
+
+    Each export may be one file or a folder of files; columns are bound by header name.
+    The result feeds the same typing and feature code as the Parquet readers.
+    """
+    root = csv_root.rstrip("/")
+    return RawTables(
+        **{name: read_headed_csv(spark, f"{root}/{name}", schema) for name, schema in RAW_SCHEMAS.items()}
+    )

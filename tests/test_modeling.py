@@ -139,3 +139,45 @@ def test_sketch_medians_are_actual_middle_values(spark):
     sketch = pp.fit_preprocessing(df, exact_median=False)
     assert exact.medians["x"] == 500.0
     assert abs(sketch.medians["x"] - 500.0) <= 0.01 * 1001
+
+
+def test_saved_model_scores_new_rows_at_its_threshold(spark):
+    import tempfile
+
+    from churnwise.plans import training as tr
+
+    rows = [(i, float(i % 5), ["a", "b", "c"][i % 3], i % 2 == 0, i % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "account_id bigint, num double, cat string, flag boolean, label int")
+    prep = pp.fit_preprocessing(df)
+    design = prep.design(df, keep=("account_id", "label")).withColumn(
+        "weight", pp.weight_column(pp.class_weights(df))
+    )
+    model = ml.fit_logistic_regression(design)
+    path = tempfile.mkdtemp(prefix="model-") + "/lr"
+    tr.save_model(spark, model, tr.LOGISTIC_REGRESSION, prep, 0.37, path)
+    scored = {r["account_id"]: r for r in tr.score_with_saved_model(spark, path, df).collect()}
+    direct = {r["account_id"]: r["score"] for r in ml.churn_scores(model, design).collect()}
+    assert scored.keys() == direct.keys()
+    for key, row in scored.items():
+        assert row["score"] == pytest.approx(direct[key], abs=1e-12)
+        assert row["prediction"] == int(row["score"] >= 0.37)
+
+
+def test_csv_exports_feed_the_feature_table(spark, small_dir):
+    import tempfile
+
+    from churnwise.operators.features import build_account_features
+    from churnwise.operators.typed import type_tables
+    from churnwise.sources.csv import read_raw_tables_csv
+    from churnwise.sources.tables import read_raw_tables
+
+    root = tempfile.mkdtemp(prefix="csv-exports-")
+    raw = read_raw_tables(spark, small_dir)
+    for name, table in raw.as_dict().items():
+        (table.write.option("header", "true").option("quoteAll", "true").option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .csv(f"{root}/{name}"))
+    from_csv = build_account_features(type_tables(read_raw_tables_csv(spark, root)))
+    from_parquet = build_account_features(type_tables(raw))
+    assert from_csv.exceptAll(from_parquet).count() == 0
+    assert from_parquet.exceptAll(from_csv).count() == 0
