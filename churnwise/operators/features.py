@@ -276,12 +276,14 @@ def numeric_feature_columns(features: DataFrame) -> list[str]:
     return [f.name for f in features.schema.fields if f.dataType.typeName() in ("long", "double")]
 
 
-def approx_unique_features(visible_usage: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_unique_features(visible_usage: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Per account: HyperLogLog++ estimate of distinct features used, exact event count.
 
-    For accounts with very many distinct features the sketch avoids the (account,
-    feature) shuffle of the exact count; at the default precision small counts are
-    estimated by linear counting and come out exact or off by one.
+    The sketch replaces the (account, feature) aggregation of the exact count with one
+    fixed-size register array per account: ``relative_sd=0.02`` means 4,096 registers
+    (about 3 KB per account group). Small counts are estimated by linear counting, which
+    at this size is exact or off by one for the tens to hundreds of features an account
+    uses; lower precision saves memory but loosens small counts.
     """
     return visible_usage.groupBy("account_id").agg(
         F.approx_count_distinct("feature_name", relative_sd).cast("bigint").alias("unique_features_used_approx"),
