@@ -147,38 +147,47 @@ class Preprocessor:
         return cls(**d)
 
 
-def fit_modes(fit: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
-    """Most frequent non-null value per text column; ties to the smallest value."""
-    if not columns:
-        return {}
+def _value_counts(fit: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column, value, count) of the non-null values of the text columns."""
     entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
-    counts = fit.select(F.inline(entries)).where(F.col("value").isNotNull()).groupBy("column", "value").count()
-    # Highest count first, then the smallest value: the minimum of (-count, value). A
-    # partially aggregated min_by, so no task holds all distinct values of a column.
-    order = F.struct((-F.col("count")).alias("neg_count"), F.col("value").alias("value"))
-    top = counts.groupBy("column").agg(F.min_by("value", order).alias("mode")).collect()
-    found = {r["column"]: r["mode"] for r in top}
-    return {c: found.get(c) for c in columns}
+    return fit.select(F.inline(entries)).where(F.col("value").isNotNull()).groupBy("column", "value").count()
 
 
-def fit_categories(fit: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Distinct non-null fit values per text column in binary order.
+def fit_text_statistics(
+    fit: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES
+) -> tuple[dict[str, str | None], dict[str, list[str]]]:
+    """Mode and sorted category list of each text column, from one value-count aggregation.
 
-    The categories become design-vector positions, so their number must stay small; a
-    column with more than ``max_categories`` values is an error, not silently cut.
+    The mode is the most frequent non-null value, ties to the smallest (binary order):
+    the minimum of (-count, value), taken by a partially aggregated ``min_by`` so no task
+    holds all values of a column. Categories become design-vector positions, so their
+    number must stay small; a column with more than ``max_categories`` values is an
+    error, not silently cut, and is detected before any value is collected.
     """
     if not columns:
-        return {}
-    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
-    distinct = fit.select(F.inline(entries)).where(F.col("value").isNotNull()).distinct()
-    sizes = {r["column"]: r["count"] for r in distinct.groupBy("column").count().collect()}
-    too_many = {c: n for c, n in sizes.items() if n > max_categories}
+        return {}, {}
+    counts = _value_counts(fit, columns)
+    order = F.struct((-F.col("count")).alias("neg_count"), F.col("value").alias("value"))
+    summary = counts.groupBy("column").agg(F.count("*").alias("n"), F.min_by("value", order).alias("mode")).collect()
+    too_many = {r["column"]: r["n"] for r in summary if r["n"] > max_categories}
     if too_many:
         raise ValueError(f"too many categories for one-hot encoding: {too_many}")
+    modes = {c: None for c in columns}
+    modes.update({r["column"]: r["mode"] for r in summary})
     cats: dict[str, list[str]] = {c: [] for c in columns}
-    for r in distinct.collect():
+    for r in counts.select("column", "value").collect():
         cats[r["column"]].append(r["value"])
-    return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in cats.items()}
+    return modes, {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in cats.items()}
+
+
+def fit_modes(fit: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
+    """Most frequent non-null value per text column; ties to the smallest value."""
+    return fit_text_statistics(fit, columns)[0]
+
+
+def fit_categories(fit: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES) -> dict[str, list[str]]:
+    """Distinct non-null fit values per text column in binary order."""
+    return fit_text_statistics(fit, columns, max_categories)[1]
 
 
 def fit_preprocessing(fit: DataFrame, roles: Roles | None = None, exact_median: bool = True) -> Preprocessor:
@@ -204,8 +213,7 @@ def fit_preprocessing(fit: DataFrame, roles: Roles | None = None, exact_median:
             means[c] = row[f"{c}__m"]
             s = row[f"{c}__s"]
             scales[c] = 1.0 if s is None or s == 0 else s
-    modes = fit_modes(fit, roles.text)
-    categories = fit_categories(fit, roles.text)
+    modes, categories = fit_text_statistics(fit, roles.text)
     return Preprocessor(
         numeric=numeric,
         medians={c: medians[c] for c in numeric},
