@@ -80,14 +80,17 @@ def usage_at_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def excluded_activity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per account, subscriptions, usage events and tickets at or after its cutoff."""
+    """Per account, subscriptions, usage events and tickets at or after its cutoff.
+
+    The snapshots feed three late-activity branches, so they are materialised once.
+    """
     typed = load_typed_tables(spark, tables_dir)
     return snap.excluded_activity(
         typed.accounts,
         typed.subscriptions,
         typed.feature_usage,
         typed.support_tickets,
-        feat.build_snapshots(typed),
+        feat.materialise(feat.build_snapshots(typed)),
     )
 
 

@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every churnwise job relies on: adaptive execution (runtime broadcast choice,
-# partition coalescing, skewed-partition splitting), zone-free time arithmetic and no UI.
+# partition coalescing, skewed-partition splitting), zone-free time arithmetic, no UI and
+# a disk-backed state store for streaming.
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +25,10 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming aggregations keep one state row per key with no watermark; RocksDB keeps
+    # that state off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
