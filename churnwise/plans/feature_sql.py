@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what the feature jobs return.
+"""DuckDB SQL that states what the feature jobs return.
 
 Each constant is one standalone query over the raw tables registered as views under
 their own names. They are independent restatements used to test the Spark jobs, not

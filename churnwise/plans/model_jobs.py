@@ -18,7 +18,7 @@ from churnwise.operators.splitting import assign_splits, split_overview as overv
 from churnwise.plans import training as tr
 from churnwise.plans.feature_jobs import account_features_frame
 from churnwise.plans.profiling_jobs import NUMERIC_FEATURES as _NUM
-from churnwise.plans.reference_sql import FEATURES_PRELUDE_SQL as _PRE
+from churnwise.plans.feature_sql import FEATURES_PRELUDE_SQL as _PRE
 from churnwise.session import checkpoint_root, new_work_dir
 from churnwise.sources.sinks import read_text_document
 
@@ -225,7 +225,7 @@ def model_artifact(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views. Fit set: all rows.
+# DuckDB SQL over the raw tables registered as views. Fit set: all rows.
 
 
 _TEXT = ("industry", "country", "referral_source", "plan_tier")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnwise.operators import profiling as prof
 from churnwise.operators.features import materialise
 from churnwise.plans.feature_jobs import account_features_frame
-from churnwise.plans.reference_sql import FEATURES_PRELUDE_SQL, TYPED_ACCOUNTS_SQL
+from churnwise.plans.feature_sql import FEATURES_PRELUDE_SQL, TYPED_ACCOUNTS_SQL
 from churnwise.sources.tables import read_raw_table, read_raw_tables
 
 
@@ -70,7 +70,7 @@ def unparsed_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.unparsed_value_report(read_raw_tables(spark, tables_dir).as_dict())
 
 
-# Reference SQL (DuckDB) over the raw tables registered as views.
+# DuckDB SQL over the raw tables registered as views.
 
 _MISSING = {
     "accounts": ["account_id", "account_name", "industry", "country", "signup_date", "referral_source",

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query, row by row."""
+"""Compare a Spark result with a DuckDB query, row by row."""
 
 from __future__ import annotations
 

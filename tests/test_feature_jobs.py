@@ -1,11 +1,11 @@
-"""Feature jobs against their reference SQL on the shared tables, clean and dirty."""
+"""Feature jobs against their SQL statements on the shared tables, clean and dirty."""
 
 from __future__ import annotations
 
 import pytest
 
 from churnwise.plans import feature_jobs as jobs
-from churnwise.plans import reference_sql as ref
+from churnwise.plans import feature_sql as ref
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, tables_dir
 
@@ -33,7 +33,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, folder, name, sql):
+def test_job_matches_feature_sql(spark, folder, name, sql):
     path = tables_dir(folder)
     result = getattr(jobs, name)(spark, path)
     assert_same_rows(result, duck_for(path), sql)

@@ -1,4 +1,4 @@
-"""Profiling jobs against their reference SQL, plus the approximate variants' bounds."""
+"""Profiling jobs against their SQL statements, plus the approximate variants' bounds."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, folder, name, sql, ordered):
+def test_job_matches_feature_sql(spark, folder, name, sql, ordered):
     path = tables_dir(folder)
     assert_same_rows(getattr(jobs, name)(spark, path), duck_for(path), sql, ordered=ordered)
 
