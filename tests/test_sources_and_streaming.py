@@ -189,3 +189,31 @@ def test_typing_rules_match_plain_python_on_random_text(spark):
     for row, text in zip(got, texts):
         assert row["d"] == _python_date(text), repr(text)
         assert row["f"] == _python_flag(text), repr(text)
+
+
+def test_daily_feature_usage_from_out_of_order_batches(spark, usage_landing):
+    landing, usage = usage_landing
+    stage = tempfile.mkdtemp(prefix="stream-daily-")
+    source = f"{stage}/in/feature_usage.parquet"
+    os.makedirs(source)
+    for name in sorted(os.listdir(landing), reverse=True):
+        for f in os.listdir(os.path.join(landing, name)):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(landing, name, f), os.path.join(source, f"{name}-{f}"))
+    stream = sj.table_stream(spark, f"{stage}/in", "feature_usage", max_files_per_trigger=1)
+    keys = ["usage_day", "feature_name", "subscription_id"]
+    q = sj.run_keyed_aggregation(sj.daily_feature_subscription_updates(stream), keys, f"{stage}/table",
+                                 f"{stage}/ckpt", compact_every=3)
+    q.awaitTermination()
+    got = {(r["usage_day"], r["feature_name"]): (r["events"], r["total_usage_count"], r["subscriptions"])
+           for r in sj.roll_up_daily_feature_usage(read_current(spark, f"{stage}/table", keys)).collect()}
+    ts = parse_date_text("usage_date")
+    expected = {
+        (r["d"], r["feature_name"]): (r["e"], r["t"], r["s"])
+        for r in usage.where(ts.isNotNull() & F.col("feature_name").isNotNull())
+        .groupBy(ts.cast("date").alias("d"), "feature_name")
+        .agg(F.count("*").alias("e"), F.sum(F.coalesce("usage_count", F.lit(0))).alias("t"),
+             F.countDistinct("subscription_id").alias("s"))
+        .collect()
+    }
+    assert got == expected
