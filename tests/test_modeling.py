@@ -181,3 +181,26 @@ def test_csv_exports_feed_the_feature_table(spark, small_dir):
     from_parquet = build_account_features(type_tables(raw))
     assert from_csv.exceptAll(from_parquet).count() == 0
     assert from_parquet.exceptAll(from_csv).count() == 0
+
+
+def test_training_reports_round_trip_exactly(spark, small_dir):
+    import json
+    import tempfile
+
+    from churnwise.plans import training as tr
+    from churnwise.plans.feature_jobs import account_features_frame
+    from churnwise.sources.sinks import read_text_document
+
+    out = tempfile.mkdtemp(prefix="training-")
+    run = tr.train_and_evaluate(spark, account_features_frame(spark, small_dir), out, tr.TrainingConfig(num_trees=10))
+    report = json.loads(read_text_document(spark, f"{out}/reports/model_metrics"))
+    assert report == json.loads(json.dumps(run.report()))
+    written = sorted(tuple(r) for r in tr.read_importance_report(spark, out).collect())
+    in_memory = sorted(tuple(r) for r in run.importances(spark).collect())
+    assert written == in_memory and written
+    metrics = {(r["model"], r["split"]): r for r in run.metrics(spark).collect()}
+    for name in (tr.LOGISTIC_REGRESSION, tr.RANDOM_FOREST):
+        val, test = metrics[(name, "validation")], metrics[(name, "test")]
+        assert val["threshold"] == test["threshold"] == report["models"][name]["threshold"]
+        assert report["models"][name]["test_metrics"]["confusion_matrix"] == [[test["tn"], test["fp"]],
+                                                                              [test["fn"], test["tp"]]]
