@@ -63,7 +63,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     since there the machine-local disk is the only disk; a cluster session without one is
     an error rather than a silent fall-back to executor-local storage.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no SparkContext handle; the server-side setting is
+        # the only one available.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set on the Spark Connect server session")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
