@@ -92,3 +92,8 @@ def read_export_folder(spark: SparkSession, root: str, pattern: str = "*") -> Da
         "length",
         "content",
     )
+
+
+def read_manifest_file(spark: SparkSession, path: str) -> DataFrame:
+    """A checksum manifest text file as a table of lines (column ``line``)."""
+    return spark.read.text(path).select(F.col("value").alias("line"))

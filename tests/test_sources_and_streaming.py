@@ -127,7 +127,7 @@ def test_stream_resumes_and_counts_each_row_once(spark, usage_landing, compact_e
 
 
 def test_export_folder_reader_feeds_checksums(spark):
-    from churnwise.sources.tables import read_export_folder
+    from churnwise.sources.tables import read_export_folder, read_manifest_file
 
     root = tempfile.mkdtemp(prefix="exports-")
     os.makedirs(os.path.join(root, "data", "raw"))
@@ -138,10 +138,15 @@ def test_export_folder_reader_feeds_checksums(spark):
             fh.write(body)
     files = read_export_folder(spark, root)
     assert sorted(r["path"] for r in files.collect()) == sorted(contents)
-    manifest = spark.createDataFrame(
-        [(f"{hashlib.sha256(body).hexdigest()}  {rel}",) for rel, body in contents.items()], "line string"
-    )
+    manifest_path = os.path.join(root, "checksums.txt")
+    with open(manifest_path, "w", encoding="utf-8") as fh:
+        fh.write("# sha256 of raw exports\n\n")
+        for rel, body in contents.items():
+            fh.write(f"{hashlib.sha256(body).hexdigest()}  {rel}\n")
+    manifest = read_manifest_file(spark, manifest_path)
+    files = files.where(F.col("path") != "checksums.txt")
     assert checksums_pass(verify_checksums(files, manifest))
+    assert verify_checksums(files, manifest).count() == 2
 
 
 def _python_date(text):
