@@ -259,11 +259,12 @@ def evaluate(
     t = F.lit(float(threshold))
     pos, neg = F.col("pos"), F.col("neg")
     tp_before = F.col("tp_incl") - pos
+    zero = F.lit(0).cast("bigint")
     summary = (ranked.groupBy(*group_cols) if group_cols else ranked).agg(
-        F.sum(pos).alias("P"),
-        F.sum(neg).alias("N"),
-        F.sum(F.when(F.col("score") >= t, pos).otherwise(0)).alias("tp"),
-        F.sum(F.when(F.col("score") >= t, neg).otherwise(0)).alias("fp"),
+        F.coalesce(F.sum(pos), zero).alias("P"),
+        F.coalesce(F.sum(neg), zero).alias("N"),
+        F.coalesce(F.sum(F.when(F.col("score") >= t, pos).otherwise(0)), zero).alias("tp"),
+        F.coalesce(F.sum(F.when(F.col("score") >= t, neg).otherwise(0)), zero).alias("fp"),
         F.sum(neg * (2 * tp_before + pos)).alias("auc_twice"),
         F.sum(pos * (F.col("tp_incl") / (F.col("tp_incl") + F.col("fp_incl")))).alias("ap_sum"),
     )

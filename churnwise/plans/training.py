@@ -161,7 +161,13 @@ def fit_model(name: str, rows: DataFrame, fit_splits: tuple[str, ...], config: T
 
 def metric_set(scored: DataFrame, threshold: float) -> dict:
     """Evaluation metrics of a scored split as a plain dictionary."""
-    row = ev.evaluate(scored, threshold).first().asDict()
+    first = ev.evaluate(scored, threshold).first()
+    if first is None:
+        # An empty split: no counts, and metrics that have no value.
+        row = {k: None for k in METRIC_FIELDS}
+        row.update({k: 0 for k in ev.COUNT_COLUMNS})
+    else:
+        row = first.asDict()
     counts = scored.sparkSession.createDataFrame(
         [tuple(int(row[k]) for k in ev.COUNT_COLUMNS)], "tn bigint, fp bigint, fn bigint, tp bigint"
     )
@@ -204,7 +210,8 @@ def train_and_evaluate(
             model, first.design.where(F.col("split") == "validation"), keep=("account_id", "label")
         ).persist()
         best = ev.best_threshold(ev.threshold_sweep(val_scored, config.thresholds)).first()
-        threshold = float(best["threshold"])
+        # Without validation rows there is nothing to tune on; fall back to 0.5.
+        threshold = float(best["threshold"]) if best is not None else ev.DEFAULT_THRESHOLD
         validation = metric_set(val_scored, threshold)
         val_scored.unpersist()
 

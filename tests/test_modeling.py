@@ -204,3 +204,12 @@ def test_training_reports_round_trip_exactly(spark, small_dir):
         assert val["threshold"] == test["threshold"] == report["models"][name]["threshold"]
         assert report["models"][name]["test_metrics"]["confusion_matrix"] == [[test["tn"], test["fp"]],
                                                                               [test["fn"], test["tp"]]]
+
+
+def test_metric_set_of_an_empty_split(spark):
+    from churnwise.plans import training as tr
+
+    empty = spark.createDataFrame([], "account_id string, label int, score double")
+    m = tr.metric_set(empty, 0.5)
+    assert (m["tn"], m["fp"], m["fn"], m["tp"]) == (0, 0, 0, 0)
+    assert m["roc_auc"] is None and m["confusion_matrix"] == [[0, 0], [0, 0]]
