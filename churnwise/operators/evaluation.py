@@ -71,8 +71,8 @@ def threshold_sweep(
     # At most len(thresholds) + 1 bucket entries per group: a bounded array.
     per_group = buckets.groupBy(*group_cols).agg(
         F.collect_list(F.struct("bucket", "pos", "neg")).alias("b"),
-        F.sum("pos").alias("P"),
-        F.sum("neg").alias("N"),
+        F.coalesce(F.sum("pos"), F.lit(0).cast("bigint")).alias("P"),
+        F.coalesce(F.sum("neg"), F.lit(0).cast("bigint")).alias("N"),
     )
     grid = F.array(*[F.lit(t) for t in ts])
     # For threshold k, true and false positives are the rows of buckets above k.

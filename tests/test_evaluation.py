@@ -141,3 +141,12 @@ def test_published_confusion_matrices(spark, tn, fp, fn, tp, accuracy, precision
     assert row["precision"] == pytest.approx(precision, abs=5e-5)
     assert row["recall"] == pytest.approx(recall, abs=5e-5)
     assert row["f1"] == pytest.approx(f1, abs=5e-5)
+
+
+def test_empty_scored_set_gives_zero_counts(spark):
+    empty = spark.createDataFrame([], "score double, label int")
+    sweep = ev.threshold_sweep(empty).collect()
+    assert len(sweep) == 91 and all((r["tp"], r["fp"], r["fn"], r["tn"], r["f1"]) == (0, 0, 0, 0, 0.0) for r in sweep)
+    row = ev.evaluate(empty, 0.5).first()
+    assert (row["tn"], row["fp"], row["fn"], row["tp"]) == (0, 0, 0, 0)
+    assert row["accuracy"] == 0.0 and row["roc_auc"] is None and row["average_precision"] is None
