@@ -45,3 +45,20 @@ def test_feature_table_has_one_row_per_account(spark, mid_dir):
     assert features.count() == accounts.count()
     assert features.select("account_id").distinct().count() == accounts.count()
     assert len(features.columns) == 55
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_no_late_activity_for_accounts_observed_to_the_end(spark, folder):
+    from pyspark.sql import functions as F
+
+    from churnwise.operators.snapshots import timestamp_literal
+
+    path = tables_dir(folder)
+    end = jobs.observation_end(spark, path).first()["observation_end"]
+    snaps = jobs.snapshot_dates(spark, path)
+    audit = jobs.excluded_activity_audit(spark, path)
+    at_end = audit.join(snaps.where(F.col("snapshot_date") == timestamp_literal(end)), "account_id")
+    assert at_end.count() > 0
+    late = at_end.where((F.col("late_subscriptions") + F.col("late_usage_events") + F.col("late_tickets")) > 0)
+    assert late.count() == 0
+    assert audit.count() == spark.read.parquet(f"{path}/accounts.parquet").count()
