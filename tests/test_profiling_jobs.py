@@ -80,3 +80,26 @@ def test_approximate_distinct_features_within_five_percent(spark, folder):
         bound = math.ceil(0.05 * row["unique_features_used"])
         assert abs(approx[key]["unique_features_used_approx"] - row["unique_features_used"]) <= bound
         assert approx[key]["usage_event_count"] == row["usage_event_count"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_label_shares_sum_to_one(spark, folder):
+    shares = [r["share"] for r in jobs.target_distribution(spark, tables_dir(folder)).collect()]
+    assert sum(shares) == pytest.approx(1.0)
+
+
+def test_one_hot_indicators_sum_to_one_for_known_values(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    from churnwise.plans import model_jobs
+
+    long = model_jobs.one_hot(spark, mid_dir)
+    sums = long.groupBy("account_id", "source_column").agg(F.sum("indicator").alias("s"))
+    assert sums.where(~F.col("s").isin(0.0, 1.0)).count() == 0
+    modes = model_jobs.impute_mode(spark, mid_dir)
+    known = modes.select("account_id", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("source_column"), F.col(c).isNotNull().alias("known"))
+        for c in ("industry", "country", "referral_source", "plan_tier")
+    ])))
+    joined = sums.join(known, ["account_id", "source_column"])
+    assert joined.where(F.col("known") & (F.col("s") != 1.0)).count() == 0
