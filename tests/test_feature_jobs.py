@@ -62,3 +62,12 @@ def test_no_late_activity_for_accounts_observed_to_the_end(spark, folder):
     late = at_end.where((F.col("late_subscriptions") + F.col("late_usage_events") + F.col("late_tickets")) > 0)
     assert late.count() == 0
     assert audit.count() == spark.read.parquet(f"{path}/accounts.parquet").count()
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, mid_dir):
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    for name in ("snapshot_dates", "usage_features"):
+        here = sorted(tuple(r) for r in getattr(jobs, name)(spark, mid_dir).collect())
+        there = sorted(tuple(r) for r in getattr(jobs, name)(other, mid_dir).collect())
+        assert here == there, name
