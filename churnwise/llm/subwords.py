@@ -52,6 +52,7 @@ class PieceEncoder:
         # In a byte-level vocabulary every character of a token stands for one byte.
         sizes = {i: len(token) for token, i in self._tokenizer.get_vocab(with_added_tokens=True).items()}
         self._bytes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)], np.int64)
+        self.vocabulary = len(self._bytes)
         self._numbers = _Pieces()
         self._ids = np.empty(0, np.uint32)
         self._starts, self._lengths, self._uses = (np.empty(0, np.int64) for _ in range(3))
