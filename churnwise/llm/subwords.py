@@ -18,6 +18,8 @@ _PIECE = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 _KNOWN_PIECES = 600_000
 _SLICE_CHARS = 2_000_000
 _BLANKS = " \t\n\r"
+#: White space of other kinds with more white space after it.
+_RARE_BLANK = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \t\n\r]")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,66 +35,44 @@ class _Pieces(dict):
         return number
 
 
-class PieceEncoder:
-    """Encodes texts as the tokenizer does, but each distinct piece only once.
+class PieceCache:
+    """Ids of texts put together from those of their pieces, each distinct piece spelt once.
 
-    New pieces are joined and encoded together; as each token stands for a known number of
-    bytes, the ids can be dealt back to them. A piece that ends in rare white space (a no-break
-    space, say) could merge with the white space after it; texts with such a piece are encoded
-    whole.
+    A subclass says how texts are cut (``_cut``) and how new pieces are spelt (``_spell``).
     """
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        # In a byte-level vocabulary every character of a token stands for one byte.
-        sizes = {i: len(token) for token, i in self._tokenizer.get_vocab(with_added_tokens=True).items()}
-        self._bytes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)], np.int64)
-        self.vocabulary = len(self._bytes)
+    def __init__(self):
         self._numbers = _Pieces()
         self._ids = np.empty(0, np.uint32)
         self._starts, self._lengths, self._uses = (np.empty(0, np.int64) for _ in range(3))
-        self._whole = np.empty(0, bool)
 
-    def _encoded(self, texts: Sequence[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _cut(self, text: str) -> list[str]:
+        raise NotImplementedError
+
+    def _spell(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of new pieces in any order, and where each piece's start and how many they are."""
+        raise NotImplementedError
+
+    def _whole_text(self, text: str, pieces: np.ndarray) -> np.ndarray | None:
+        """Ids of a text that can't be put together from its pieces, else None."""
+        return None
 
     def _forget_rare(self) -> None:
         keep = np.sort(np.argsort(-self._uses, kind="stable")[: _KNOWN_PIECES // 2])
         pieces = list(self._numbers)
         self._numbers = _Pieces((pieces[k], n) for n, k in enumerate(keep.tolist()))
         self._ids = self._gathered(keep)
-        self._lengths, self._whole, self._uses = self._lengths[keep], self._whole[keep], self._uses[keep] // 2
+        self._lengths, self._uses = self._lengths[keep], self._uses[keep] // 2
         self._starts = np.cumsum(self._lengths) - self._lengths
 
     def _learn(self) -> None:
-        known = len(self._lengths)
-        new = list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1]
-        if not new:
-            return
-        # A piece without white space before a word or after it would merge with its neighbours.
-        joins = np.fromiter((p[0] in _BLANKS and not p[-1].isspace() for p in new), bool, len(new))
-        together = list(compress(new, joins))
-        joined = self._encoded(["".join(together)])[0]
-        sizes = np.fromiter((len(p.encode()) for p in together), np.int64, len(together))
-        ends = np.searchsorted(np.cumsum(self._bytes[joined]), np.cumsum(sizes)) + 1
-        alone = self._encoded(list(compress(new, ~joins)))
-        lengths = np.empty(len(new), np.int64)
-        lengths[joins] = np.diff(ends, prepend=0)
-        lengths[~joins] = np.fromiter(map(len, alone), np.int64, len(alone))
-        starts = np.empty(len(new), np.int64)
-        starts[joins] = len(self._ids) + ends - lengths[joins]
-        starts[~joins] = len(self._ids) + len(joined) + np.cumsum(lengths[~joins]) - lengths[~joins]
-        self._starts = np.concatenate([self._starts, starts])
-        self._lengths = np.concatenate([self._lengths, lengths])
-        self._ids = np.concatenate([self._ids, joined, *alone])
-        whole = np.fromiter((p[-1].isspace() and p[-1] not in _BLANKS for p in new), bool, len(new))
-        self._whole = np.concatenate([self._whole, whole])
-        self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])
+        new = list(islice(reversed(self._numbers), len(self._numbers) - len(self._lengths)))[::-1]
+        if new:
+            ids, starts, lengths = self._spell(new)
+            self._starts = np.concatenate([self._starts, len(self._ids) + starts])
+            self._lengths = np.concatenate([self._lengths, lengths])
+            self._ids = np.concatenate([self._ids, ids])
+            self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])
 
     def _gathered(self, pieces: np.ndarray) -> np.ndarray:
         lengths = self._lengths[pieces]
@@ -114,11 +94,59 @@ class PieceEncoder:
     def _slice(self, texts: list[str]) -> Iterator[np.ndarray]:
         if len(self._numbers) > _KNOWN_PIECES:
             self._forget_rare()
-        numbers = [np.fromiter(map(self._numbers.__getitem__, _PIECE.findall(text)), np.int64) for text in texts]
+        numbers = [np.fromiter(map(self._numbers.__getitem__, self._cut(text)), np.int64) for text in texts]
         self._learn()
         self._uses += np.bincount(np.concatenate(numbers), minlength=len(self._uses))
         for text, pieces in zip(texts, numbers):
-            yield self._encoded([text])[0] if self._whole[pieces].any() else self._gathered(pieces)
+            whole = self._whole_text(text, pieces)
+            yield self._gathered(pieces) if whole is None else whole
+
+
+class PieceEncoder(PieceCache):
+    """Encodes texts as a byte-level BPE tokenizer file does.
+
+    New pieces are joined and encoded together; as each token stands for a known number of
+    bytes, the ids can be dealt back to them. A piece that ends in rare white space (a no-break
+    space, say) could merge with the white space after it; texts with such a piece are encoded
+    whole.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        # In a byte-level vocabulary every character of a token stands for one byte.
+        sizes = {i: len(token) for token, i in self._tokenizer.get_vocab(with_added_tokens=True).items()}
+        self._bytes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)], np.int64)
+        self.vocabulary = len(self._bytes)
+
+    def _encoded(self, texts: Sequence[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _cut(self, text: str) -> list[str]:
+        return _PIECE.findall(text)
+
+    def _spell(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # A piece without white space before a word or after it would merge with its neighbours.
+        joins = np.fromiter((p[0] in _BLANKS and not p[-1].isspace() for p in pieces), bool, len(pieces))
+        together = list(compress(pieces, joins))
+        joined = self._encoded(["".join(together)])[0]
+        sizes = np.fromiter((len(p.encode()) for p in together), np.int64, len(together))
+        ends = np.searchsorted(np.cumsum(self._bytes[joined]), np.cumsum(sizes)) + 1
+        alone = self._encoded(list(compress(pieces, ~joins)))
+        lengths, starts = np.empty(len(pieces), np.int64), np.empty(len(pieces), np.int64)
+        lengths[joins] = np.diff(ends, prepend=0)
+        lengths[~joins] = np.fromiter(map(len, alone), np.int64, len(alone))
+        starts[joins] = ends - lengths[joins]
+        starts[~joins] = len(joined) + np.cumsum(lengths[~joins]) - lengths[~joins]
+        return np.concatenate([joined, *alone]), starts, lengths
+
+    def _whole_text(self, text: str, pieces: np.ndarray) -> np.ndarray | None:
+        return self._encoded([text])[0] if _RARE_BLANK.search(text) else None
 
 
 @cache
