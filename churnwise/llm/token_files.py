@@ -115,7 +115,7 @@ def write_token_files(
         system, local = located(path)
         for batch in batches:
             if writer is None and len(batch):
-                writer = TokenFileWriter(system.open_output_stream(local), encoder.vocabulary)
+                writer = TokenFileWriter(system.open_output_stream(local, compression=None), encoder.vocabulary)
             keys = [None if pd.isna(key) else int(key) for key in batch["id"]]
             for key, ids in zip(keys, encoder.encode(batch["text"].tolist())):
                 writer.add(key, np.concatenate([ids, end]))

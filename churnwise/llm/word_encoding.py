@@ -148,7 +148,7 @@ def publish_lexicon(docs: DataFrame, vocabulary: str, text: str = "text") -> str
     words = {word.encode(): model.merged(word) for word in frequent_words(docs, text) if model.words(word) == [word]}
     uri = unique_name(new_shared_folder(spark, "lexicon"), ".lexicon")
     system, path = located(uri)
-    with system.open_output_stream(path) as file:
+    with system.open_output_stream(path, compression=None) as file:
         file.write(compile_lexicon(words))
     spark.sparkContext.addFile(uri)
     return posixpath.basename(uri)
