@@ -14,8 +14,11 @@ What keeps this linear on skewed data:
   ``s - threshold + 1`` rarest only: two classes with enough matches always meet there, and
   values that a popular passage brings to many documents are mostly skipped.
 * In each posting list, all members are first compared with one pivot, the member with the
-  most company. Only members that this leaves outside the pivot's component are compared with
-  the others; pairs that are already connected are skipped.
+  most company. Those that this leaves outside the pivot's component get a second try with a
+  random member of that component in each of their lists.
+* Lists that still hold several components are often those of a passage that many otherwise
+  different documents quote. There, two documents are compared only if they share one of their
+  rarest shingles, which similar ones must; pairs that are already connected are skipped.
 """
 
 from __future__ import annotations
@@ -141,8 +144,15 @@ def _postings(classes: DataFrame) -> DataFrame:
         .select("value.key", "id", "n_shingles", "company"))
 
 
-def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Links (a, b) between classes that connect every pair of similar ones."""
+def _with_components(posts: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each posting's component (``own``) and that of its list's pivot (``main``)."""
+    named = lambda node, name: components.select(F.col("node").alias(node), F.col("component").alias(name))
+    return posts.join(named("id", "own"), "id", "left").join(named("pivot", "main"), "pivot", "left").withColumns(
+        {"own": F.coalesce("own", "id"), "main": F.coalesce("main", "pivot")})
+
+
+def _components(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """(node, component) of the classes that are similar to another one."""
     posts = materialised(_postings(classes), "shingle-postings")
     members = posts.select("id").distinct()
     texts = docs.join(members, "id", "left_semi").dropDuplicates(["id"])
@@ -151,22 +161,57 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
     pivots = posts.groupBy("key").agg(F.max(F.struct("company", (-F.col("id")).alias("id"))).alias("best")).select(
         "key", (-F.col("best.id")).alias("pivot"))
-    posts = posts.join(pivots, "key")
+    posts = materialised(posts.join(pivots, "key"), "shingle-pivots")
     to_pivot = posts.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    first = _confirmed(to_pivot, signed, sets).checkpoint()
-
-    found = connected_components(first)
-    named = lambda node, name: found.select(F.col("node").alias(node), F.col("component").alias(name))
-    posts = (
-        posts.join(named("id", "own"), "id", "left").join(named("pivot", "main"), "pivot", "left")
-        .withColumns({"own": F.coalesce("own", "id"), "main": F.coalesce("main", "pivot")}))
-    outside = posts.where("own != main").select("key", F.col("id").alias("a"), F.col("own").alias("own_a"), F.col("n_shingles").alias("n_a"))
-    others = posts.where("id != pivot").select(
-        "key", F.col("id").alias("b"), F.col("own").alias("own_b"), F.col("n_shingles").alias("n_b"), (F.col("own") != F.col("main")).alias("outside"))
-    rest = (
-        outside.join(others, "key").where("own_a != own_b AND (a < b OR NOT outside)")
-        .where(_similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"))).select("a", "b").distinct())
-    return first.unionByName(_confirmed(rest, signed, sets))
+    found = connected_components(_confirmed(to_pivot, signed, sets))
+    edges = lambda: found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+    placed = _with_components(posts, found)
+    helpers = placed.where("own = main").groupBy("key").agg(F.max_by("id", F.xxhash64("key", "id")).alias("b"))
+    second = placed.where("own != main").select("key", F.col("id").alias("a")).join(helpers, "key").select("a", "b").distinct()
+    found = connected_components(edges().unionByName(_confirmed(second, signed, sets)))
+
+    placed = _with_components(posts, found)
+    mixed = placed.where("own != main").select("key").distinct()
+    unsettled = placed.join(mixed, "key", "left_semi").select("id", "own").distinct()
+    rest = _pairs_across(_rarest_shingles(sets.join(unsettled, "id", "left_semi")), unsettled)
+    return connected_components(edges().unionByName(_confirmed(rest, signed, sets)))
+
+
+def _rarest_shingles(sets: DataFrame) -> DataFrame:
+    """(key, id, n, shared): shingles of which two similar sets always have one in common.
+
+    Similar sets share at least 75 % of each one's shingles. If a set has no more than that in
+    common with all others, it drops out; else the rest of its shared ones, rarest first, and
+    one more are enough.
+    """
+    words = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    shared = words.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    needed = F.ceil(F.col("n") * MIN_SIMILARITY_PCT / 100).cast("int")
+    return (
+        words.join(shared, "key").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "key"))).alias("values"))
+        .where(F.size("values") >= needed)
+        .select("id", "n", F.size("values").alias("shared"),
+                F.explode(F.slice("values", F.lit(1), F.size("values") - needed + 1)).alias("value"))
+        .select("value.key", "id", "n", "shared"))
+
+
+def _pairs_across(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs (a, b) that meet in a list and belong to different components.
+
+    Members of a list's largest component are not paired with each other. Nor are sets that
+    would not be similar enough even if one held all that the other shares with anyone.
+    """
+    sizes = components.groupBy("own").agg(F.count("*").alias("size"))
+    members = lists.join(components.join(sizes, "own"), "id")
+    largest = members.groupBy("key").agg(F.max(F.struct("size", "own")).alias("top"), F.min("own").alias("low"), F.max("own").alias("high"))
+    members = members.join(largest.where("low != high").select("key", F.col("top.own").alias("main")), "key")
+    side = lambda name: members.select(
+        "key", F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("shared").alias(f"shared_{name}"),
+        F.col("own").alias(f"own_{name}"), (F.col("own") == F.col("main")).alias(f"main_{name}"))
+    return (
+        side("a").where("NOT main_a").join(side("b"), "key").where("own_a != own_b AND (a < b OR main_b)")
+        .where(_similar(F.least("shared_a", "shared_b"), F.col("n_a"), F.col("n_b"))).select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,7 +228,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     classes = signed.where("id IS NOT NULL AND set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     classes = materialised(classes, "shingle-classes")
-    components = connected_components(_links(rows, classes)).withColumnRenamed("node", "id")
+    components = _components(rows, classes).withColumnRenamed("node", "id")
     named = classes.join(components, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     component = F.coalesce("component_id", "id")
     return signed.join(named, "set_key", "left").select(
