@@ -265,7 +265,8 @@ def evaluate(
         F.coalesce(F.sum(neg), zero).alias("N"),
         F.coalesce(F.sum(F.when(F.col("score") >= t, pos).otherwise(0)), zero).alias("tp"),
         F.coalesce(F.sum(F.when(F.col("score") >= t, neg).otherwise(0)), zero).alias("fp"),
-        F.sum(neg * (2 * tp_before + pos)).alias("auc_twice"),
+        # Pairs of a positive and a negative: more than a BIGINT holds from billions of rows on.
+        F.sum(neg.cast("decimal(19,0)") * (2 * tp_before + pos).cast("decimal(19,0)")).cast("double").alias("auc_twice"),
         F.sum(pos * (F.col("tp_incl") / (F.col("tp_incl") + F.col("fp_incl")))).alias("ap_sum"),
     )
     P, N = F.col("P"), F.col("N")

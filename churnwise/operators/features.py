@@ -2,8 +2,9 @@
 
 Each feature group is aggregated to one row per account *before* it is joined to the
 accounts, which prevents fan-out between the activity tables. All aggregates are
-built-in and partially aggregated map-side, so a hot account or subscription costs one
-partial row per task rather than one task holding all of its rows.
+built-in. Those of usage are partially aggregated before their shuffle; those of
+subscriptions and tickets follow a join on the same key and are divided only where the
+session forces the split of skewed joins.
 """
 
 from __future__ import annotations

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,6 @@ KEY = "account_id"
 LABEL = "label"
 NOT_FEATURES = ("account_id", "account_name", "churn_flag", "label", "signup_date", "snapshot_date", "split", "weight")
 NUMERIC_TYPES = ("long", "integer", "double", "short", "float")
-MAX_CATEGORIES = 10_000
 
 
 def features_and_label(features: DataFrame, flag_col: str = "churn_flag") -> DataFrame:
@@ -94,27 +94,21 @@ class Preprocessor:
 
     def one_hot(self, df: DataFrame) -> DataFrame:
         """Long form: one row per row, text column and fitted category."""
-        entries = []
-        for c in self.text:
-            value = self.mode_filled(c)
-            for cat in self.categories[c]:
-                entries.append(
-                    F.struct(
-                        F.lit(c).alias("source_column"),
-                        F.lit(cat).alias("category"),
-                        F.lit(f"{c}_{cat}").alias("feature"),
-                        F.when(value == F.lit(cat), F.lit(1.0)).otherwise(F.lit(0.0)).alias("indicator"),
-                    )
-                )
-        if not entries:
-            return df.select(KEY).where(F.lit(False)).select(
-                KEY,
-                F.lit(None).cast("string").alias("source_column"),
-                F.lit(None).cast("string").alias("category"),
-                F.lit(None).cast("string").alias("feature"),
-                F.lit(None).cast("double").alias("indicator"),
-            )
-        return df.select(KEY, F.inline(F.array(*entries)))
+        none = F.array().cast("array<struct<source_column:string,category:string,feature:string,indicator:double>>")
+
+        def entries(c: str):
+            return F.transform(self._fitted_values(c), lambda cat: F.struct(
+                F.lit(c).alias("source_column"), cat.alias("category"),
+                F.concat(F.lit(f"{c}_"), cat).alias("feature"), self._indicator(c, cat).alias("indicator")))
+
+        return df.select(KEY, F.inline(F.concat(none, *map(entries, self.text))))
+
+    def _fitted_values(self, c: str):
+        """The categories of a column as one array, whatever their number."""
+        return F.lit(self.categories[c]) if self.categories[c] else F.array().cast("array<string>")
+
+    def _indicator(self, c: str, category):
+        return F.when(self.mode_filled(c) == category, F.lit(1.0)).otherwise(F.lit(0.0))
 
     # -- whole design -------------------------------------------------------------
     def feature_names(self) -> list[str]:
@@ -123,17 +117,16 @@ class Preprocessor:
             names += [f"{c}_{cat}" for cat in self.categories[c]]
         return names + list(self.boolean)
 
-    def design_columns(self) -> list:
-        cols = [self.scaled(c) for c in self.numeric]
-        for c in self.text:
-            value = self.mode_filled(c)
-            cols += [F.when(value == F.lit(cat), F.lit(1.0)).otherwise(F.lit(0.0)) for cat in self.categories[c]]
-        cols += [F.when(F.col(c), F.lit(1.0)).otherwise(F.lit(0.0)) for c in self.boolean]
-        return cols
+    def design_vector(self):
+        """Scaled numerics, one indicator per category, and booleans as 0/1, in one array."""
+        flags = [F.when(F.col(c), F.lit(1.0)).otherwise(F.lit(0.0)) for c in self.boolean]
+        numbers = lambda columns: F.array(*columns).cast("array<double>")
+        indicators = [F.transform(self._fitted_values(c), partial(self._indicator, c)) for c in self.text]
+        return F.concat(numbers(self.scaled(c) for c in self.numeric), *indicators, numbers(flags))
 
     def design(self, df: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
         """``keep`` columns plus ``features``: scaled numerics, one-hot text, booleans."""
-        return df.select(*keep, F.array(*self.design_columns()).alias("features"))
+        return df.select(*keep, self.design_vector().alias("features"))
 
     def to_dict(self) -> dict:
         return {
@@ -153,41 +146,18 @@ def _value_counts(fit: DataFrame, columns: Sequence[str]) -> DataFrame:
     return fit.select(F.inline(entries)).where(F.col("value").isNotNull()).groupBy("column", "value").count()
 
 
-def fit_text_statistics(
-    fit: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES
-) -> tuple[dict[str, str | None], dict[str, list[str]]]:
+def fit_text_statistics(fit: DataFrame, columns: Sequence[str]) -> tuple[dict[str, str | None], dict[str, list[str]]]:
     """Mode and sorted category list of each text column, from one value-count aggregation.
 
-    The mode is the most frequent non-null value, ties to the smallest (binary order):
-    the minimum of (-count, value), taken by a partially aggregated ``min_by`` so no task
-    holds all values of a column. Categories become design-vector positions, so their
-    number must stay small; a column with more than ``max_categories`` values is an
-    error, not silently cut, and is detected before any value is collected.
+    The mode is the most frequent non-null value, ties to the smallest (binary order).
+    Categories are positions of the design vector, so the driver holds as many of them as a
+    model has coefficients.
     """
-    if not columns:
-        return {}, {}
-    counts = _value_counts(fit, columns)
-    order = F.struct((-F.col("count")).alias("neg_count"), F.col("value").alias("value"))
-    summary = counts.groupBy("column").agg(F.count("*").alias("n"), F.min_by("value", order).alias("mode")).collect()
-    too_many = {r["column"]: r["n"] for r in summary if r["n"] > max_categories}
-    if too_many:
-        raise ValueError(f"too many categories for one-hot encoding: {too_many}")
-    modes = {c: None for c in columns}
-    modes.update({r["column"]: r["mode"] for r in summary})
-    cats: dict[str, list[str]] = {c: [] for c in columns}
-    for r in counts.select("column", "value").collect():
-        cats[r["column"]].append(r["value"])
-    return modes, {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in cats.items()}
-
-
-def fit_modes(fit: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
-    """Most frequent non-null value per text column; ties to the smallest value."""
-    return fit_text_statistics(fit, columns)[0]
-
-
-def fit_categories(fit: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Distinct non-null fit values per text column in binary order."""
-    return fit_text_statistics(fit, columns, max_categories)[1]
+    counts: dict[str, dict[str, int]] = {c: {} for c in columns}
+    for r in _value_counts(fit, columns).collect() if columns else []:
+        counts[r["column"]][r["value"]] = r["count"]
+    binary = {c: sorted(values, key=lambda v: v.encode("utf-8")) for c, values in counts.items()}
+    return {c: max(binary[c], key=counts[c].__getitem__, default=None) for c in columns}, binary
 
 
 def fit_preprocessing(fit: DataFrame, roles: Roles | None = None, exact_median: bool = True) -> Preprocessor:

@@ -220,6 +220,9 @@ def key_integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         (annotated["_rt"] == keys["_kt"]) & (annotated["_rc"] == keys["_kc"]) & (annotated["value"] == keys["_kv"]),
         "left",
     )
+    # A table without rows still has its line for each column.
+    listed = values.sparkSession.createDataFrame(
+        [(t, k, ref is not None) for t, k, ref in INTEGRITY_COLUMNS], "table_name string, column_name string, refers boolean")
     c, value = F.col("c"), F.col("value")
     orphan = F.when(value.isNotNull() & F.col("_known").isNull(), c).otherwise(F.lit(0))
     summary = joined.groupBy("table_name", "column_name").agg(
@@ -228,8 +231,8 @@ def key_integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.count(value).alias("distinct_values"),
         F.count_if(value.isNotNull() & (c > 1)).alias("repeated_values"),
         F.sum(orphan).alias("orphans"),
-        F.max(F.col("_rt")).alias("_rt"),
     )
+    summary = listed.join(summary, ["table_name", "column_name"], "left").fillna(0)
     return summary.select(
         "table_name",
         "column_name",
@@ -237,7 +240,7 @@ def key_integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.col("null_values").cast("bigint").alias("null_values"),
         F.col("distinct_values").cast("bigint").alias("distinct_values"),
         F.col("repeated_values").cast("bigint").alias("repeated_values"),
-        F.when(F.col("_rt").isNotNull(), F.col("orphans")).cast("bigint").alias("orphan_rows"),
+        F.when(F.col("refers"), F.col("orphans")).cast("bigint").alias("orphan_rows"),
     )
 
 

@@ -7,8 +7,9 @@ so features never leak what happened after churn.
 
 The time bound differs per account, so it stays a join condition: the activity tables
 are equi-joined to the per-account cutoffs on their key and then filtered. No join here
-emits pairs beyond one row per activity row, and Spark's adaptive execution splits a
-skewed key (one huge subscription or account) across tasks.
+emits pairs beyond one row per activity row. Adaptive execution splits the join of a hot
+subscription by itself, and that of a hot account, whose rows are aggregated without another
+shuffle, where ``spark.sql.adaptive.forceOptimizeSkewedJoin`` is on, as in ``build_session``.
 """
 
 from __future__ import annotations
@@ -110,7 +111,9 @@ def snapshot_dates(accounts: DataFrame, first_churn: DataFrame, observation_end:
         .alias("snapshot_date")
     )
     with_snapshot = joined.select("account_id", "signup_date", snapshot)
-    age = floor_at(F.timestamp_diff("DAY", F.col("signup_date"), F.col("snapshot_date")), 0)
+    # The difference of two zone-free times is an interval that no session time zone shifts.
+    days = F.extract(F.lit("DAY"), F.col("snapshot_date") - F.col("signup_date"))
+    age = floor_at(days, 0)
     return with_snapshot.select(
         "account_id", "snapshot_date", age.cast("bigint").alias("account_age_days")
     )

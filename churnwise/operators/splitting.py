@@ -26,10 +26,10 @@ def split_hash(key: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(int(seed)), key.cast("string"))
 
 
-def _cut(n: Column, fraction: float) -> Column:
-    """floor(fraction * n + 1/2) computed exactly in integers."""
-    f = Fraction(str(fraction))
-    return F.floor((F.lit(2 * f.numerator) * n + F.lit(f.denominator)) / F.lit(2 * f.denominator)).cast("bigint")
+def _cut(n: Column, *fractions: float) -> Column:
+    """floor(sum of fractions * n + 1/2) computed exactly in integers."""
+    f = sum((Fraction(str(fraction)) for fraction in fractions), Fraction(0))
+    return F.call_function("div", F.lit(2 * f.numerator) * n + F.lit(f.denominator), F.lit(2 * f.denominator))
 
 
 def assign_splits(
@@ -59,7 +59,7 @@ def assign_splits(
     rank = F.col("_start") + F.row_number().over(in_bucket) - 1
     n = F.col("_n")
     train_end = _cut(n, train_fraction)
-    validation_end = _cut(n, train_fraction + validation_fraction)
+    validation_end = _cut(n, train_fraction, validation_fraction)
     ranked = joined.withColumn("_rank", rank)
     split = (
         F.when(F.col("_rank") < train_end, F.lit("train"))

@@ -18,16 +18,17 @@ def verify_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verify(read_source_files(spark, tables_dir), read_checksum_manifest(spark, tables_dir))
 
 
-def load_tables(spark: SparkSession, csv_root: str, output_root: str) -> DataFrame:
+def load_tables(spark: SparkSession, csv_root: str, output_root: str, multiline: bool = True) -> DataFrame:
     """Read the five raw CSV exports with declared schemas, type them, write Parquet tables.
 
     Each export is read from ``<csv_root>/<table>`` (a file or a folder of files),
     columns bound by header name, and written to ``<output_root>/<table>``, replacing
-    earlier output. Returns one row per table with the rows written and column count.
+    earlier output. Large exports without line breaks inside values are read in parallel with
+    ``multiline=False``. Returns one row per table with the rows written and column count.
     """
     out = []
     for table, schema in RAW_SCHEMAS.items():
-        raw = read_headed_csv(spark, f"{csv_root.rstrip('/')}/{table}", schema)
+        raw = read_headed_csv(spark, f"{csv_root.rstrip('/')}/{table}", schema, multiline)
         target = f"{output_root.rstrip('/')}/{table}"
         write_table(type_table(raw, table), target)
         written = spark.read.parquet(target)

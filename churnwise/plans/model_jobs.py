@@ -16,7 +16,7 @@ from churnwise.operators import preprocessing as pp
 from churnwise.operators.profiling import churned_vs_retained_means
 from churnwise.operators.splitting import assign_splits, split_overview as overview_of_splits, with_label
 from churnwise.plans import training as tr
-from churnwise.plans.feature_jobs import account_features_frame
+from churnwise.plans.feature_jobs import account_features_frame, typed_accounts
 from churnwise.plans.profiling_jobs import NUMERIC_FEATURES as _NUM
 from churnwise.plans.feature_sql import FEATURES_PRELUDE_SQL as _PRE
 from churnwise.session import checkpoint_root, new_work_dir
@@ -37,9 +37,14 @@ def features_and_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pp.features_and_label(account_features_frame(spark, tables_dir))
 
 
+def _account_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key and churn flag of every account, which is all that splits and weights need."""
+    return typed_accounts(spark, tables_dir).select("account_id", "churn_flag")
+
+
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded 60/20/20 split per churn class: account_id, label, split."""
-    labelled = with_label(account_features_frame(spark, tables_dir))
+    labelled = with_label(_account_flags(spark, tables_dir))
     return assign_splits(labelled).select("account_id", "label", "split")
 
 
@@ -48,32 +53,36 @@ def split_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overview_of_splits(stratified_split(spark, tables_dir))
 
 
-def _fitted_on_all(spark: SparkSession, tables_dir: str):
+def _fitted_on_all(spark: SparkSession, tables_dir: str, *kinds: str):
+    """Feature rows, and preprocessing fitted on all of them for the named kinds of column."""
     rows = pp.features_and_label(materialised_features(spark, tables_dir))
-    return rows, pp.fit_preprocessing(rows)
+    roles = pp.column_roles(rows)
+    if kinds:
+        roles = pp.Roles(**{kind: getattr(roles, kind) if kind in kinds else () for kind in ("numeric", "text", "boolean")})
+    return rows, pp.fit_preprocessing(rows, roles)
 
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric features with nulls replaced by the fit set's exact median."""
-    rows, prep = _fitted_on_all(spark, tables_dir)
+    rows, prep = _fitted_on_all(spark, tables_dir, "numeric")
     return prep.impute_median(rows)
 
 
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Imputed numeric features centred and scaled by fit-set mean and population std."""
-    rows, prep = _fitted_on_all(spark, tables_dir)
+    rows, prep = _fitted_on_all(spark, tables_dir, "numeric")
     return prep.standard_scale(rows)
 
 
 def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text features with nulls replaced by the fit set's most frequent value."""
-    rows, prep = _fitted_on_all(spark, tables_dir)
+    rows, prep = _fitted_on_all(spark, tables_dir, "text")
     return prep.impute_mode(rows)
 
 
 def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One indicator per text feature and fit-set category, in long form."""
-    rows, prep = _fitted_on_all(spark, tables_dir)
+    rows, prep = _fitted_on_all(spark, tables_dir, "text")
     return prep.one_hot(rows)
 
 
@@ -85,7 +94,7 @@ def preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-account class weights balancing churned and retained accounts."""
-    return pp.balanced_weights(pp.features_and_label(account_features_frame(spark, tables_dir)))
+    return pp.balanced_weights(pp.features_and_label(_account_flags(spark, tables_dir)))
 
 
 def _fit_on_train(spark: SparkSession, tables_dir: str, name: str, config: tr.TrainingConfig | None = None):

@@ -16,7 +16,7 @@ from churnwise.operators import profiling as prof
 from churnwise.plans import training as tr
 from churnwise.plans.model_jobs import materialised_features, rank_top_features, summarise_drivers
 from churnwise.session import new_work_dir
-from churnwise.sources.sinks import write_single_csv
+from churnwise.sources.sinks import read_report_csv, write_single_csv
 from churnwise.sources.tables import read_raw_tables
 
 
@@ -58,6 +58,4 @@ def churn_model_report(
     for p in parts[1:]:
         report = report.unionByName(p)
     write_single_csv(report, f"{out}/report")
-    return spark.read.schema("section string, item string, metric string, value double").option(
-        "header", "true"
-    ).option("escape", '"').csv(f"{out}/report")
+    return read_report_csv(spark, f"{out}/report", "section string, item string, metric string, value double")

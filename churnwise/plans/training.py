@@ -26,7 +26,7 @@ from churnwise.operators import models as ml
 from churnwise.operators import preprocessing as pp
 from churnwise.operators.splitting import DEFAULT_SEED, assign_splits
 from churnwise.session import checkpoint_root
-from churnwise.sources.sinks import write_single_csv, write_text_document
+from churnwise.sources.sinks import read_report_csv, write_single_csv, write_text_document
 
 LOGISTIC_REGRESSION = "Logistic Regression"
 RANDOM_FOREST = "Random Forest"
@@ -46,6 +46,9 @@ class TrainingConfig:
     thresholds: tuple[float, ...] = ev.DEFAULT_THRESHOLDS
     models: tuple[str, ...] = (LOGISTIC_REGRESSION, RANDOM_FOREST)
     exact_median: bool = True
+    # Partitions of the design rows. Sampling follows them, so the same number gives the
+    # same model on every cluster; raise it with the number of accounts.
+    partitions: int = 16
 
 
 @dataclass
@@ -126,7 +129,7 @@ class FittedInputs:
         self.design.unpersist()
 
 
-def fit_inputs(rows: DataFrame, fit_splits: tuple[str, ...], exact_median: bool = True) -> FittedInputs:
+def fit_inputs(rows: DataFrame, fit_splits: tuple[str, ...], exact_median: bool = True, partitions: int = TrainingConfig.partitions) -> FittedInputs:
     """Fit preprocessing and class weights on ``fit_splits``; design all rows with them.
 
     The design rows are persisted because every classifier fitted on these splits, and
@@ -138,6 +141,8 @@ def fit_inputs(rows: DataFrame, fit_splits: tuple[str, ...], exact_median: bool
     design = (
         prep.design(rows, keep=("account_id", "label", "split"))
         .withColumn("weight", pp.weight_column(weights))
+        .repartition(partitions, "account_id")
+        .sortWithinPartitions("account_id")
         .persist()
     )
     return FittedInputs(prep, design, tuple(fit_splits))
@@ -155,7 +160,7 @@ def fit_classifier(name: str, inputs: FittedInputs, config: TrainingConfig):
 
 def fit_model(name: str, rows: DataFrame, fit_splits: tuple[str, ...], config: TrainingConfig):
     """Fit preprocessing, class weights and one classifier on the given splits."""
-    inputs = fit_inputs(rows, fit_splits, config.exact_median)
+    inputs = fit_inputs(rows, fit_splits, config.exact_median, config.partitions)
     return fit_classifier(name, inputs, config), inputs.preprocessor, inputs.design
 
 
@@ -202,8 +207,8 @@ def train_and_evaluate(
     config = config or TrainingConfig()
     rows = prepare_rows(features, config=config)
     run = TrainingRun(rows=rows, config=config, output_dir=output_dir)
-    first = fit_inputs(rows, ("train",), config.exact_median)
-    second = fit_inputs(rows, ("train", "validation"), config.exact_median)
+    first = fit_inputs(rows, ("train",), config.exact_median, config.partitions)
+    second = fit_inputs(rows, ("train", "validation"), config.exact_median, config.partitions)
     for name in config.models:
         model = fit_classifier(name, first, config)
         val_scored = ml.churn_scores(
@@ -255,12 +260,7 @@ def write_reports(spark: SparkSession, run: TrainingRun) -> None:
 
 def read_importance_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """The feature-importance CSV of a run, read back with its declared schema."""
-    return (
-        spark.read.schema(IMPORTANCE_SCHEMA)
-        .option("header", "true")
-        .option("escape", '"')
-        .csv(f"{output_dir.rstrip('/')}/reports/feature_importance")
-    )
+    return read_report_csv(spark, f"{output_dir.rstrip('/')}/reports/feature_importance", IMPORTANCE_SCHEMA)
 
 
 def save_model(

@@ -93,8 +93,3 @@ SOURCE_FILES_SCHEMA = _struct(
     ("path", S), ("modification_time", TimestampType()), ("length", L), ("content", BinaryType())
 )
 CHECKSUM_MANIFEST_SCHEMA = _struct(("line", S))
-
-# Columns of accounts that describe the account rather than feed a model.
-ACCOUNT_ID = "account_id"
-ACCOUNT_METADATA = ("account_name",)
-LABEL_SOURCE = "churn_flag"

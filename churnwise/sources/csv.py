@@ -11,6 +11,8 @@ large export should arrive as many files; the reader parallelises across files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -23,10 +25,23 @@ from churnwise.sources.tables import RawTables
 def read_headed_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
     """Read headed CSV file(s) at ``path`` into ``schema``, binding columns by header name.
 
-    Columns of the schema that the header lacks come out null; extra columns are ignored.
-    Non-text values that do not parse as their declared type become null.
+    Each file's columns are bound by its own header: files of a folder are grouped by header,
+    and each group is read with its names. Columns of the schema that a header lacks come out
+    null; extra columns are ignored. Non-text values that do not parse as their declared type
+    become null. ``multiline=False`` lets Spark split large files where no value holds a line
+    break.
     """
-    raw = (
+    files = [r["path"] for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").collect()]
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(files) if len(files) > 1 else [path]:
+        groups.setdefault(tuple(_csv_rows(spark, file, multiline).columns), []).append(file)
+    parts = [_bound(_csv_rows(spark, group, multiline), schema) for group in groups.values()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _csv_rows(spark: SparkSession, path: str | list[str], multiline: bool) -> DataFrame:
+    """Headed CSV files of one column order, all values text."""
+    return (
         spark.read.option("header", "true")
         .option("multiLine", "true" if multiline else "false")
         .option("quote", '"')
@@ -37,6 +52,10 @@ def read_headed_csv(spark: SparkSession, path: str, schema: StructType, multilin
         .option("inferSchema", "false")
         .csv(path)
     )
+
+
+def _bound(raw: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` taken from ``raw`` by name and typed."""
     present = set(raw.columns)
     cols = []
     for field in schema.fields:

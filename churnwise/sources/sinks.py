@@ -32,10 +32,17 @@ def write_single_csv(df: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .option("header", "true")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
 
+def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read back a report of :func:`write_single_csv`; values may hold line breaks."""
+    return spark.read.schema(schema).option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
+
+
 def write_text_document(spark: SparkSession, text: str, path: str) -> None:
     """Write one text document (such as a JSON report) as a single-line text file."""
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
