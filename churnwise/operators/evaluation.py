@@ -21,6 +21,8 @@ Scale design:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -288,6 +290,23 @@ def evaluate(
     )
 
 
+def evaluate_at_best_thresholds(
+    scored: DataFrame, group_cols: Sequence[str], thresholds: Sequence[float] = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """All metrics of each group at the threshold with the group's own highest F1."""
+    by_f1 = Window.partitionBy(*group_cols).orderBy(F.desc("f1"), F.asc("threshold"))
+    best = threshold_sweep(scored, thresholds, group_cols).withColumn("_r", F.row_number().over(by_f1)).where("_r = 1")
+    tn, fp, fn, tp = (F.col(c) for c in COUNT_COLUMNS)
+    best = best.select(
+        *(F.col(c).alias(f"_{c}") for c in group_cols), "threshold",
+        ratio_or_zero(tp + tn, tp + tn + fp + fn).alias("accuracy"), ratio_or_zero(tp, tp + fp).alias("precision"),
+        ratio_or_zero(tp, tp + fn).alias("recall"), "f1", *COUNT_COLUMNS)
+    ranking = evaluate(scored, DEFAULT_THRESHOLD, group_cols).select(*group_cols, "roc_auc", "average_precision")
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group_cols))
+    return ranking.join(best, same).select(
+        *group_cols, "threshold", "accuracy", "precision", "recall", "f1", "roc_auc", "average_precision", *COUNT_COLUMNS)
+
+
 def roc_auc(scored: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact area under the ROC curve; ties count half."""
     return evaluate(scored, DEFAULT_THRESHOLD, group_cols).select(*group_cols, "roc_auc")

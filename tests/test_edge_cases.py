@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import evaluation, preprocessing, profiling, splitting
 from churnwise.operators.snapshots import snapshot_dates
+from churnwise.plans import trend_jobs
 from churnwise.schemas import RAW_SCHEMAS
 from churnwise.sources.csv import read_headed_csv
 from churnwise.sources.sinks import read_report_csv, write_single_csv
@@ -75,3 +76,30 @@ def test_more_than_ten_thousand_categories(spark):
     assert len(row) == 10_501 and row[1 + 10_400] == 1.0 and sum(row[1:]) == 1.0
     hits = fitted.one_hot(rows.where("account_id = '7'")).where("indicator = 1").collect()
     assert [r["feature"] for r in hits] == ["industry_v00007"]
+
+
+def test_reasons_count_copies_once(spark):
+    rows = [(1, "A", "price", 5.0, "yes"), (1, "A", "price", 5.0, "yes"), (2, "A", "price", None, "no"), (3, "B", None, None, "t")]
+    frame = spark.createDataFrame(rows, "churn_event_id long, account_id string, reason_code string, refund_amount_usd double, is_reactivation string")
+    found = {r["reason_code"]: tuple(r)[1:] for r in trend_jobs.reason_summary(frame).collect()}
+    assert found == {"price": (2, 1, 5.0, 0.5), None: (1, 1, 0.0, 0.0)}
+
+
+def test_months_run_to_the_cutoff(spark):
+    usage = spark.createDataFrame(
+        [("A", dt.datetime(2024, 1, 31, 23), 2, None), ("A", dt.datetime(2024, 3, 1), 3, 1)],
+        "account_id string, usage_date timestamp_ntz, usage_count long, error_count long")
+    ends = [("A", dt.datetime(2024, 4, 30)), ("B", dt.datetime(2024, 4, 30))]
+    snapshots = spark.createDataFrame(ends, "account_id string, snapshot_date timestamp_ntz")
+    found = sorted(tuple(r) for r in trend_jobs.monthly_usage(usage, snapshots).collect())
+    day = lambda month: dt.date(2024, month, 1)
+    assert found == [("A", day(1), 1, 2, 0), ("A", day(2), 0, 0, 0), ("A", day(3), 1, 3, 1), ("A", day(4), 0, 0, 0)]
+
+
+def test_each_group_gets_its_own_threshold(spark):
+    rows = [("a", 1, 0.9), ("a", 0, 0.6), ("a", 0, 0.2), (None, 1, 0.3), (None, 0, 0.1), ("c", 0, 0.5)]
+    found = {r["g"]: r for r in evaluation.evaluate_at_best_thresholds(
+        spark.createDataFrame(rows, "g string, label int, score double"), ("g",)).collect()}
+    assert [found[g]["threshold"] for g in ("a", None, "c")] == [0.61, 0.11, 0.05]
+    assert [found[g]["f1"] for g in ("a", None, "c")] == [1.0, 1.0, 0.0] and found["c"]["roc_auc"] is None
+    assert found["a"]["roc_auc"] == 1.0 and (found["a"]["tn"], found["a"]["tp"]) == (2, 1)
