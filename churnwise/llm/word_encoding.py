@@ -28,6 +28,8 @@ from churnwise.sources.tables import read_table
 
 #: Words in the lexicon, and candidates that the sketch keeps track of.
 LEXICON_WORDS, TRACKED_WORDS = 50_000, 200_000
+#: Sketches that words are dealt to by hash, so that no task merges those of the whole corpus.
+SKETCHES = 64
 WORD_END = "</w>"
 _RESULT_TOKENS = 1_000_000
 
@@ -135,10 +137,11 @@ def _encoder(path: str, lexicon: str) -> WordEncoder:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", words: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent runs of letters in all texts, lower-cased, by a mergeable sketch."""
+    """The most frequent runs of letters in all texts, lower-cased, by mergeable sketches."""
     runs = docs.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-    top = runs.agg(F.expr(f"approx_top_k(word, {words}, {TRACKED_WORDS})").alias("top")).first()["top"]
-    return [row["item"] for row in top or [] if row["item"]]
+    top = F.expr(f"approx_top_k(word, {-(-words // SKETCHES)}, {TRACKED_WORDS // SKETCHES})")
+    found = runs.groupBy(F.pmod(F.xxhash64("word"), F.lit(SKETCHES)).alias("part")).agg(top.alias("top"))
+    return [item["item"] for row in found.collect() for item in row["top"]]  # at most ``words`` and a few
 
 
 def publish_lexicon(docs: DataFrame, vocabulary: str, text: str = "text") -> str:
