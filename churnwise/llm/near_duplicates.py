@@ -18,7 +18,8 @@ What keeps this linear on skewed data:
   random member of that component in each of their lists.
 * Lists that still hold several components are often those of a passage that many otherwise
   different documents quote. There, two documents are compared only if they share one of their
-  rarest shingles, which similar ones must; pairs that are already connected are skipped.
+  rarest shingles, which similar ones must; pairs that are already connected are skipped, and
+  so are those whose parity sketches already differ in more places than similar sets can.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ MIN_SIMILARITY_PCT = 75
 COORDINATES = 48
 MIN_MATCHES = 20
 
+#: Bits of a parity sketch, which tell how many shingles are in one of two sets only.
+PARITY_BITS = 1024
+
 _MULTIPLIERS = np.random.default_rng(20240607).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -105,17 +109,34 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per bucket of hashes: whether it holds an odd number of the set's shingles.
+
+    What two sets have in common cancels out, so their sketches differ in at most as many bits
+    as there are shingles in one of the two only.
+    """
+    buckets = (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(buckets, minlength=PARITY_BITS).astype(np.uint8) & 1).view(np.int64)
+
+
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = _WordHashes()
     for batch in batches:
+        sets = [shingle_hashes(text, hashes) for text in batch["text"]]
         yield pd.DataFrame({
-            "id": batch["id"], "shingles": [shingle_hashes(text, hashes).view(np.int64) for text in batch["text"]]})
+            "id": batch["id"], "shingles": [s.view(np.int64) for s in sets], "parity": [parity_sketch(s) for s in sets]})
 
 
 def _similar(common: Column, n: Column, m: Column) -> Column:
     return 100 * common >= MIN_SIMILARITY_PCT * (n + m - common)
 
 
+def _maybe_similar(parity_a: str, parity_b: str, n: Column, m: Column) -> Column:
+    """False only for sets that differ in too many shingles to be similar."""
+    differing = sum(F.bit_count(F.col(parity_a)[i].bitwiseXOR(F.col(parity_b)[i])) for i in range(PARITY_BITS // 64))
+    return (100 + MIN_SIMILARITY_PCT) * differing <= (100 - MIN_SIMILARITY_PCT) * (n + m)
+
+
 def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of enough matching coordinates whose full sets are similar enough."""
     side = lambda frame, name, value: frame.select(F.col("id").alias(name), F.col(value).alias(f"{value}_{name}"))
@@ -156,7 +177,7 @@ def _components(docs: DataFrame, classes: DataFrame) -> DataFrame:
     posts = materialised(_postings(classes), "shingle-postings")
     members = posts.select("id").distinct()
     texts = docs.join(members, "id", "left_semi").dropDuplicates(["id"])
-    sets = materialised(texts.mapInPandas(_full_sets, "id long, shingles array<long>"), "shingle-sets")
+    sets = materialised(texts.mapInPandas(_full_sets, "id long, shingles array<long>, parity array<long>"), "shingle-sets")
     signed = classes.join(members, "id", "left_semi").select("id", "signature")
 
     pivots = posts.groupBy("key").agg(F.max(F.struct("company", (-F.col("id")).alias("id"))).alias("best")).select(
@@ -174,7 +195,8 @@ def _components(docs: DataFrame, classes: DataFrame) -> DataFrame:
     placed = _with_components(posts, found)
     mixed = placed.where("own != main").select("key").distinct()
     unsettled = placed.join(mixed, "key", "left_semi").select("id", "own").distinct()
-    rest = _pairs_across(_rarest_shingles(sets.join(unsettled, "id", "left_semi")), unsettled)
+    rest = _pairs_across(
+        _rarest_shingles(sets.join(unsettled, "id", "left_semi")), unsettled.join(sets.select("id", "parity"), "id"))
     return connected_components(edges().unionByName(_confirmed(rest, signed, sets)))
 
 
@@ -200,18 +222,20 @@ def _pairs_across(lists: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs (a, b) that meet in a list and belong to different components.
 
     Members of a list's largest component are not paired with each other. Nor are sets that
-    would not be similar enough even if one held all that the other shares with anyone.
+    would not be similar enough even if one held all that the other shares with anyone, nor
+    sets whose parity sketches rule it out.
     """
     sizes = components.groupBy("own").agg(F.count("*").alias("size"))
     members = lists.join(components.join(sizes, "own"), "id")
     largest = members.groupBy("key").agg(F.max(F.struct("size", "own")).alias("top"), F.min("own").alias("low"), F.max("own").alias("high"))
     members = members.join(largest.where("low != high").select("key", F.col("top.own").alias("main")), "key")
     side = lambda name: members.select(
-        "key", F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("shared").alias(f"shared_{name}"),
+        "key", F.col("id").alias(name), F.col("parity").alias(f"parity_{name}"), F.col("n").alias(f"n_{name}"), F.col("shared").alias(f"shared_{name}"),
         F.col("own").alias(f"own_{name}"), (F.col("own") == F.col("main")).alias(f"main_{name}"))
     return (
         side("a").where("NOT main_a").join(side("b"), "key").where("own_a != own_b AND (a < b OR main_b)")
-        .where(_similar(F.least("shared_a", "shared_b"), F.col("n_a"), F.col("n_b"))).select("a", "b").distinct())
+        .where(_similar(F.least("shared_a", "shared_b"), F.col("n_a"), F.col("n_b")))
+        .where(_maybe_similar("parity_a", "parity_b", F.col("n_a"), F.col("n_b"))).select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

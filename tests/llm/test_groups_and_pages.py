@@ -54,6 +54,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [0, 1, 200, 20_000])
+def test_parity_sketches_never_overstate_a_difference(size):
+    draw = np.random.default_rng(size)
+    common, a, b = (np.unique(draw.integers(0, 2**63, n, dtype=np.uint64)) for n in (size, size // 5, size // 7))
+    sketches = [near_duplicates.parity_sketch(np.union1d(common, own)).view(np.uint64) for own in (a, b)]
+    differing = int(np.bitwise_count(sketches[0] ^ sketches[1]).sum())
+    assert differing <= len(a) + len(b)
+    assert size != 200 or differing > 0.8 * (len(a) + len(b))
+
+
 @pytest.mark.parametrize("block", [2000, 16])
 def test_near_vectors_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vector_duplicates, "BLOCK_ROWS", block)
