@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _edge_state(edges: DataFrame) -> tuple[int, int]:
-    """Number of edges and a checksum of them, to see whether a round changed anything."""
-    row = edges.agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("high", "low") % 1_000_003).alias("sum")).first()
-    return row["n"], row["sum"] or 0
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or linked to one centre only."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("centre")).unionByName(
+        edges.select(F.col("low").alias("node"), F.lit(0).alias("links"), F.lit(1).alias("centre")))
+    return ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("centre").alias("centre")).where(
+        "links + centre > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -23,18 +24,14 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     now = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct()
     now = now.checkpoint()
-    state = _edge_state(now)
-    while state[0]:
+    while not _all_stars(now):
         both = now.unionByName(now.select(F.col("low").alias("high"), F.col("high").alias("low")))
         nearest = both.groupBy("high").agg(F.min("low").alias("nearest"))
         larger = both.join(nearest, "high").where("low > high").select(
             F.col("low").alias("high"), F.least("high", "nearest").alias("low")).distinct()
         nearest = larger.groupBy("high").agg(F.min("low").alias("nearest"))
-        following = (
+        now = (
             larger.join(nearest, "high").where("low != nearest").select(F.col("low").alias("high"), F.col("nearest").alias("low"))
             .unionByName(nearest.withColumnRenamed("nearest", "low")).distinct().checkpoint())
-        before, state, now = state, _edge_state(following), following
-        if state == before:
-            break
     stars = now.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
