@@ -175,7 +175,10 @@ def normalise_archives(decisions: DataFrame) -> DataFrame:
             index.write("".join(lines).encode())
         return pd.DataFrame({"archive": [path], "records": [len(lines)]})
 
-    written = decisions.groupBy("archive").applyInPandas(rewrite, "archive string, records long")
+    # Rows of decisions are few bytes, archives are many: a stated number of partitions keeps
+    # adaptive execution from merging the rewriting of all archives into one task.
+    archives = max(1, decisions.select("archive").distinct().count())
+    written = decisions.repartition(archives, "archive").groupBy("archive").applyInPandas(rewrite, "archive string, records long")
     return materialised(written, "archive-list")
 
 
