@@ -80,11 +80,13 @@ def host_edges(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 
 
 def _spread(seeds: DataFrame, edges: DataFrame, settings: Propagation) -> DataFrame:
-    """Personalised PageRank of (host, score) seeds over (giver, taker, share) edges."""
-    total = seeds.agg(F.sum("score")).first()[0]
-    if not total:
+    """Personalised PageRank of (host, score) seeds over (giver, taker, share) edges.
+
+    Scores are not divided by the number of seeds, so that a limit means the same however many
+    there are, and trust compares with distrust.
+    """
+    if seeds.isEmpty():
         return seeds
-    seeds = seeds.select("host", (F.col("score") / total).alias("score"))
     start = seeds.select("host", (F.col("score") * (1 - settings.damping)).alias("score"))
     scores = seeds
     for _ in range(settings.rounds):

@@ -113,3 +113,15 @@ def test_urls_by_rule_and_by_links(spark):
         10: ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
         11: ("m.example.com", "/en/a", "example.com/en/", "block"), 12: ("notexample.com", "/en/", "com/", "allow"),
     }
+
+
+def test_host_verdicts_do_not_depend_on_the_number_of_seeds(spark):
+    judged = [(f"good{i}.com", "allow") for i in range(40)] + [("bad.net", "block"), ("liked.org", None)]
+    judged += [("spam.net", "block")] * 2 + [("spam.net", None)]
+    edges = [(f"good{i}.com", "liked.org", 1.0) for i in range(3)] + [("liked.org", "bad.net", 0.5), ("liked.org", "good9.com", 0.5)]
+    edges = spark.createDataFrame(edges, "source string, target string, share double")
+    limits = url_filter.Propagation(min_distrust=0.1)
+    for more in (0, 50):
+        rows = spark.createDataFrame(judged + [(f"bad{i}.net", "block") for i in range(more)], "host string, verdict string")
+        found = {r["host"]: r["host_verdict"] for r in url_filter.host_verdicts(rows, edges, limits).collect()}
+        assert (found["liked.org"], found["spam.net"]) == ("allow", "block")
