@@ -1,10 +1,8 @@
 """Near-duplicate embeddings: spherical k-means cells and blocked cosine products within them.
 
-Each vector belongs to the cell of its nearest centre and also visits the cells where a vector
-this similar to it could belong. How far such a vector can lie past the border between two
-cells depends on its direction; the visits cover all directions but those that a random one
-takes about once in a million times, and truly all where the dimension is small. So a vector's
-links are all found in its own cell.
+Each vector belongs to the cell of its nearest centre and could link with members of every cell
+whose border is no further away than a vector this similar can lie. That holds for both ends of
+a link, so of two cells only one is visited from the other, and no link is missed or met twice.
 
 Within a cell, members are compared with members and visitors in blocks of bounded size, and a
 large cell is dealt to many tasks. Blocks return a count of links and a component per vector,
@@ -27,8 +25,6 @@ from churnwise.sources.tables import read_table
 MIN_COSINE = 0.95
 #: Vectors per cell on average, rows on each side of a block, and rows to fit centres on.
 CELL_ROWS, BLOCK_ROWS, FIT_ROWS = 1_000, 2_000, 20_000
-#: Standard deviations of a random direction that visits allow for.
-DEVIATIONS = 5.0
 _ROUNDS = 10
 
 
@@ -55,24 +51,35 @@ def spherical_centres(rows: np.ndarray, cells: int) -> np.ndarray:
 
 
 def cells_of(rows: np.ndarray, centres: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's own cell, and whether it goes to each cell as member or visitor."""
+    """Each row's own cell, and whether it goes to each cell as member or visitor.
+
+    Two rows with at least the given cosine are at most ``reach`` apart, so neither lies further
+    than that behind the border of the other's cell.
+    """
     near = rows @ centres.T
     own = near.argmax(axis=1)
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-    reach = np.sqrt(2 - 2 * min_cosine) * min(1.0, DEVIATIONS / np.sqrt(rows.shape[1]))
+    reach = np.sqrt(2 - 2 * min_cosine)
     behind = near[np.arange(len(rows)), own][:, None] - near
-    return own, behind <= reach * apart[own] + 1e-9
+    one, two = own[:, None], np.arange(len(centres))
+    visited = (one == two) | ((one < two) == ((one + two) % 2 == 0))  # one of each two cells, evenly
+    return own, visited & (behind <= reach * apart[own] + 1e-9)
 
 
 def block_links(
-    left: np.ndarray, left_ids: np.ndarray, right: np.ndarray, right_ids: np.ndarray, copies: np.ndarray, min_cosine: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links of each left row to right rows, and a component label for each row of either side."""
+    left: np.ndarray, left_ids: np.ndarray, left_copies: np.ndarray,
+    right: np.ndarray, right_ids: np.ndarray, right_copies: np.ndarray, min_cosine: float,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Links of each left row to right rows and back, and a component label for each row of either side.
+
+    The links back hold for visitors, which are on the right only.
+    """
     linked = left @ right.T >= min_cosine
     linked |= left_ids[:, None] == right_ids
-    links = linked @ copies - np.isin(left_ids, right_ids)  # a vector is no link of itself
+    links = linked @ right_copies - np.isin(left_ids, right_ids)  # a vector is no link of itself
     one, two = left_ids.copy(), right_ids.copy()
     rows = np.flatnonzero(links)
+    back = left_copies[rows] @ linked[rows]
     columns = np.flatnonzero(linked[rows].any(axis=0))
     part = linked[np.ix_(rows, columns)]
     far = np.iinfo(np.int64).max
@@ -82,7 +89,7 @@ def block_links(
         if (lowest == one[rows]).all() and (reached == two[columns]).all():
             break
         one[rows], two[columns] = lowest, reached
-    return links, one, two
+    return links, back, one, two
 
 
 def _in_blocks(placed: DataFrame) -> DataFrame:
@@ -98,8 +105,8 @@ def _in_blocks(placed: DataFrame) -> DataFrame:
     down = F.transform(numbers("lefts"), lambda k: block(k, F.col("j")))
     across = F.when(F.col("member"), F.transform(numbers("rights"), lambda k: block(F.col("i"), k)))
     places = F.array_distinct(F.concat(down, F.coalesce(across, F.array_except(down, down))))
-    return rows.select("cell", "id", "copies", "embedding", F.explode(places).alias("place")).select(
-        "cell", "place.*", "id", "copies", "embedding")
+    return rows.select("cell", "id", "copies", "embedding", "member", F.explode(places).alias("place")).select(
+        "cell", "place.*", "id", "copies", "embedding", "member")
 
 
 def near_vectors(
@@ -133,9 +140,11 @@ def near_vectors(
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         unit, ids = unit_rows(block["embedding"], size), block["id"].to_numpy()
         left, right = (np.flatnonzero(block[side]) for side in ("left", "right"))
-        links, one, two = block_links(unit[left], ids[left], unit[right], ids[right], block["copies"].to_numpy()[right], min_cosine)
+        copies, member = block["copies"].to_numpy(), block["member"].to_numpy()
+        links, back, one, two = block_links(
+            unit[left], ids[left], copies[left], unit[right], ids[right], copies[right], min_cosine)
         return pd.DataFrame({
-            "id": np.concatenate([ids[left], ids[right]]), "links": np.concatenate([links, np.zeros(len(right), np.int64)]),
+            "id": np.concatenate([ids[left], ids[right]]), "links": np.concatenate([links, np.where(member[right], 0, back)]),
             "component": np.concatenate([one, two])})
 
     kind = classes.schema["embedding"].dataType.simpleString()

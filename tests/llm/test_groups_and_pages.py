@@ -83,6 +83,16 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch, block):
     assert vector_duplicates.near_vectors(none).collect()[0]["kept"]
 
 
+def test_links_across_cells_of_vectors_that_vary_in_few_directions(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "CELL_ROWS", 60)
+    angles = np.random.default_rng(3).uniform(0, 2 * np.pi, 300)
+    unit = np.zeros((300, 384))
+    unit[:, 0], unit[:, 1] = np.cos(angles), np.sin(angles)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in vector_duplicates.near_vectors(rows).collect()}
+    assert found == dict(enumerate(((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()))
+
+
 def test_archives_read_back(spark):
     pages = [(1, "http://a.org/", "same"), (2, None, "same"), (3, "http://b.org/\r\nX: y", None), (4, "http://c.org/ü", ""), (5, "u", "WARC/1.1\r\n\r\nü" * 9000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2)
