@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
-from churnwise.llm.tables import materialised
+from churnwise.llm.tables import materialised, packed_row, unpacked
 from churnwise.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -261,9 +261,23 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
 
 def first_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without those that nearly repeat one with a smaller id, columns unchanged."""
-    repeats = near_duplicates(docs, id, text).where("NOT kept").select(F.col(id).alias("repeated"))
-    return docs.join(repeats, docs[id] == repeats["repeated"], "left_anti")
+    """The documents without those that nearly repeat one with a smaller id, columns unchanged.
+
+    Of rows with the same id and text one stays; different texts under one id are documents of
+    their own. Rows without an id are kept.
+    """
+    number = F.col(id).cast("long")
+    if docs.where(number.isNotNull()).groupBy(number).count().where("count > 1").isEmpty():
+        repeats = near_duplicates(docs, id, text).where("NOT kept").select(F.col(id).alias("repeated"))
+        return docs.join(repeats, docs[id] == repeats["repeated"], "left_anti")
+    # Numbers in the order of ids tell the texts of one id apart.
+    single = docs.where(number.isNotNull()).dropDuplicates([id, text]).unionByName(docs.where(number.isNull()))
+    rows = single.select(packed_row(docs).alias("row"), number.alias("id"), F.col(text).alias("text"))
+    rows = rows.orderBy("id", F.xxhash64("text")).select(
+        "row", "text", F.when(F.col("id").isNotNull(), F.monotonically_increasing_id()).alias("number"))
+    rows = materialised(rows, "numbered-texts")
+    repeats = near_duplicates(rows, "number", "text").where("NOT kept").select("number")
+    return rows.join(repeats, "number", "left_anti").select(*unpacked("row", docs.columns))
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

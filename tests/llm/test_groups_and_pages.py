@@ -54,6 +54,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_sent_again_and_other_texts_of_one_id(spark):
+    words = lambda name: " ".join(f"{name}{k}" for k in range(30))
+    rows = [(1, words("a")), (3, words("a")), (3, words("b")), (3, words("b")), (4, words("c")), (4, words("c")), (5, words("b") + " b")]
+    rows += [(6, None), (6, None), (None, words("a")), (None, words("a"))]
+    kept = near_duplicates.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(1, words("a")), (3, words("b")), (4, words("c")), (6, None), (None, words("a")), (None, words("a"))]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
 @pytest.mark.parametrize("size", [0, 1, 200, 20_000])
 def test_parity_sketches_never_overstate_a_difference(size):
     draw = np.random.default_rng(size)
