@@ -32,8 +32,10 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 
-#: Runs of key characters that the tests look at; a digit and a letter must be among them.
+#: Runs of key characters, and those that the tests look at: letters with digits or in both
+#: cases. Letters in one case alone are too often long words that the tests can't dismiss.
 KEY_RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+MIXED = r"^(?=.*[A-Za-z])(?=.*[0-9]|.*[a-z].*[A-Z]|.*[A-Z].*[a-z])"
 #: Encodings by the characters that they use, and the alphabet in order, narrowest first.
 ENCODINGS = (
     (r"^[0-9a-fA-F]+$", "0123456789abcdef"),
@@ -151,7 +153,7 @@ def _scanned(docs: DataFrame, carry: Sequence[str], text: str, dismissed_share:
     bare = lambda spans: F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"]))
     long_enough = F.filter("assign_at", lambda s: F.length(F.regexp_extract(s["match"], ASSIGN, 2)) >= MIN_ASSIGNED)
     tested = F.transform(
-        F.filter("random_at", lambda s: s["match"].rlike("[0-9]") & s["match"].rlike("[A-Za-z]")),
+        F.filter("random_at", lambda s: s["match"].rlike(MIXED)),
         lambda s: F.struct(s["start"], s["kind"], s["end"], randomness(s["match"]).alias("p")))
     scanned = _with_matches(rows).select(
         "row", bare(long_enough).alias("assign"), bare(F.col("access_at")).alias("access"),
