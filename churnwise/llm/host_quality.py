@@ -1,9 +1,10 @@
 """Quality rules for documents, and a verdict on the hosts that they come from.
 
-Every document is measured by rules on its text. The failures are then summed by host, each
-host's failure rate is shrunk towards the rate of all hosts by a beta prior fitted to the
-hosts themselves, and hosts whose shrunk rate stays high lose all their documents. A host
-with few documents therefore needs much clearer evidence than a large one.
+Every document is measured by rules on its text, and goes if it fails any of them. The failures
+are then summed by host, each host's failure rate is shrunk towards the rate of all hosts by a
+beta prior fitted to the hosts themselves, and hosts whose shrunk rate stays high lose all
+their documents. A host with few documents therefore needs much clearer evidence than a large
+one.
 
 Everything is a built-in expression on arrays within the row; only one narrow row per
 document and then one row per host and task are shuffled, so a host with a third of all
@@ -127,7 +128,7 @@ def _judged(docs: DataFrame, carry: Sequence[str], text: str, host: str, limits:
     rates = host_failure_rates(measured.select("host", (F.size("failed_rules") > 0).alias("failed")))
     return measured.join(rates, "host", "left").withColumn(
         "kept",
-        ~F.col("base_failed") & (F.coalesce("host_failure_rate", F.lit(0.0)) <= limits.max_host_failure_rate),
+        (F.size("failed_rules") == 0) & (F.coalesce("host_failure_rate", F.lit(0.0)) <= limits.max_host_failure_rate),
     )
 
 
