@@ -1,10 +1,10 @@
 """Model inputs: label, median imputation, scaling, mode imputation, one-hot, design vector.
 
 Preprocessing follows the estimator / model pattern: :func:`fit_preprocessing` computes
-the fitted statistics on the fit rows with distributed aggregations (only the
-statistics -- medians, means, deviations, modes and category lists -- reach the
-driver), and :class:`Preprocessor` applies them as plain column projections, so
-transforming any number of rows is a narrow, code-generated map with no shuffle.
+the fitted statistics on the fit rows with distributed aggregations, and
+:class:`Preprocessor` applies them. Medians, means, deviations and modes reach the driver and
+become column projections; categories stay a table that rows are joined with, and design
+vectors are sparse, so a column may have any number of categories.
 
 Columns are routed by type: BIGINT/INT/DOUBLE are numeric, STRING is categorical and
 BOOLEAN passes through as 0/1; the row key, the label and descriptive columns are not
@@ -15,11 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.operators.categories import Categories, fit_categories, read_category_table
 from churnwise.operators.quantiles import approx_medians, exact_medians
 
 KEY = "account_id"
@@ -60,15 +62,14 @@ def column_roles(df: DataFrame, exclude: Sequence[str] = NOT_FEATURES) -> Roles:
 
 @dataclass
 class Preprocessor:
-    """Fitted preprocessing statistics, applied as column projections."""
+    """Fitted preprocessing statistics and the steps that apply them."""
 
     numeric: list[str]
     medians: dict[str, float]
     means: dict[str, float]
     scales: dict[str, float]
     text: list[str]
-    modes: dict[str, str | None]
-    categories: dict[str, list[str]]
+    categories: Categories
     boolean: list[str]
     dropped: list[str] = field(default_factory=list)
 
@@ -80,7 +81,7 @@ class Preprocessor:
         return (self.imputed(c) - F.lit(float(self.means[c]))) / F.lit(float(self.scales[c]))
 
     def mode_filled(self, c: str):
-        mode = self.modes.get(c)
+        mode = self.categories.modes.get(c)
         return F.coalesce(F.col(c), F.lit(mode)) if mode is not None else F.col(c)
 
     def impute_median(self, df: DataFrame) -> DataFrame:
@@ -94,70 +95,65 @@ class Preprocessor:
 
     def one_hot(self, df: DataFrame) -> DataFrame:
         """Long form: one row per row, text column and fitted category."""
-        none = F.array().cast("array<struct<source_column:string,category:string,feature:string,indicator:double>>")
-
-        def entries(c: str):
-            return F.transform(self._fitted_values(c), lambda cat: F.struct(
-                F.lit(c).alias("source_column"), cat.alias("category"),
-                F.concat(F.lit(f"{c}_"), cat).alias("feature"), self._indicator(c, cat).alias("indicator")))
-
-        return df.select(KEY, F.inline(F.concat(none, *map(entries, self.text))))
-
-    def _fitted_values(self, c: str):
-        """The categories of a column as one array, whatever their number."""
-        return F.lit(self.categories[c]) if self.categories[c] else F.array().cast("array<string>")
-
-    def _indicator(self, c: str, category):
-        return F.when(self.mode_filled(c) == category, F.lit(1.0)).otherwise(F.lit(0.0))
+        none = F.array().cast("array<struct<source_column:string,value:string>>")
+        values = [F.array(F.struct(F.lit(c).alias("source_column"), self.mode_filled(c).alias("value"))) for c in self.text]
+        long = df.select(KEY, F.inline(F.concat(none, *values))).join(self.categories.table, "source_column")
+        return long.select(
+            KEY, "source_column", "category", F.concat_ws("_", "source_column", "category").alias("feature"),
+            F.when(F.col("value") == F.col("category"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("indicator"))
 
     # -- whole design -------------------------------------------------------------
-    def feature_names(self) -> list[str]:
-        names = list(self.numeric)
-        for c in self.text:
-            names += [f"{c}_{cat}" for cat in self.categories[c]]
-        return names + list(self.boolean)
-
-    def design_vector(self):
-        """Scaled numerics, one indicator per category, and booleans as 0/1, in one array."""
-        flags = [F.when(F.col(c), F.lit(1.0)).otherwise(F.lit(0.0)) for c in self.boolean]
-        numbers = lambda columns: F.array(*columns).cast("array<double>")
-        indicators = [F.transform(self._fitted_values(c), partial(self._indicator, c)) for c in self.text]
-        return F.concat(numbers(self.scaled(c) for c in self.numeric), *indicators, numbers(flags))
+    def _coded(self) -> list[str]:
+        """Text columns that have categories."""
+        return [c for c in self.text if self.categories.sizes[c]]
+
+    def feature_table(self, spark: SparkSession) -> DataFrame:
+        """(position, feature) of every element of the design vector."""
+        sizes = [self.categories.sizes[c] for c in self.text]
+        after = len(self.numeric) + sum(sizes)
+        single = [*enumerate(self.numeric), *enumerate(self.boolean, after)]
+        names = spark.createDataFrame(single, "position long, feature string")
+        first = F.lit(len(self.numeric))
+        for c, size in zip(reversed(self.text), reversed(sizes)):
+            after -= size
+            first = F.when(F.col("source_column") == c, F.lit(after)).otherwise(first)
+        return names.unionByName(self.categories.table.select(
+            (F.col("position") + first).alias("position"), F.concat_ws("_", "source_column", "category").alias("feature")))
 
     def design(self, df: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
-        """``keep`` columns plus ``features``: scaled numerics, one-hot text, booleans."""
-        return df.select(*keep, self.design_vector().alias("features"))
-
-    def to_dict(self) -> dict:
+        """``keep`` columns plus the vector ``features``: scaled numerics, one indicator per
+        category, and booleans as 0/1. A value that the fit rows lack has no indicator."""
+        numbers = lambda columns: array_to_vector(F.array(*columns).cast("array<double>"))
+        flags = [F.when(F.col(c), F.lit(1.0)).otherwise(F.lit(0.0)) for c in self.boolean]
+        coded = self._coded()
+        places, indicators = [f"_place_{k}" for k in range(len(coded))], [f"_indicators_{k}" for k in range(len(coded))]
+        rows = df.select(
+            *keep, numbers(self.scaled(c) for c in self.numeric).alias("_numbers"), numbers(flags).alias("_flags"),
+            *[self.mode_filled(c).alias(f"_value_{k}") for k, c in enumerate(coded)])
+        for k, c in enumerate(coded):
+            rows = self.categories.places(c, F.col(f"_value_{k}"), rows, places[k])
+        if coded:
+            # The encoder learns the number of categories from the largest place.
+            last = df.sparkSession.createDataFrame([[self.categories.sizes[c] - 1.0 for c in coded]], places)
+            rows = OneHotEncoder(inputCols=places, outputCols=indicators, handleInvalid="keep").fit(last).transform(rows)
+        joined = VectorAssembler(inputCols=["_numbers", *indicators, "_flags"], outputCol="_design").transform(rows)
+        return joined.select(*keep, F.col("_design").alias("features", metadata={}))
+
+    def save(self, path: str) -> dict:
+        """Write the category table to ``path``; all other statistics as a dictionary."""
+        self.categories.save(path)
         return {
             "numeric": self.numeric, "medians": self.medians, "means": self.means, "scales": self.scales,
-            "text": self.text, "modes": self.modes, "categories": self.categories, "boolean": self.boolean,
-            "dropped": self.dropped,
+            "text": self.text, "modes": self.categories.modes, "sizes": self.categories.sizes,
+            "boolean": self.boolean, "dropped": self.dropped,
         }
 
     @classmethod
-    def from_dict(cls, d: dict) -> Preprocessor:
-        return cls(**d)
-
-
-def _value_counts(fit: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column, value, count) of the non-null values of the text columns."""
-    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])
-    return fit.select(F.inline(entries)).where(F.col("value").isNotNull()).groupBy("column", "value").count()
-
-
-def fit_text_statistics(fit: DataFrame, columns: Sequence[str]) -> tuple[dict[str, str | None], dict[str, list[str]]]:
-    """Mode and sorted category list of each text column, from one value-count aggregation.
-
-    The mode is the most frequent non-null value, ties to the smallest (binary order).
-    Categories are positions of the design vector, so the driver holds as many of them as a
-    model has coefficients.
-    """
-    counts: dict[str, dict[str, int]] = {c: {} for c in columns}
-    for r in _value_counts(fit, columns).collect() if columns else []:
-        counts[r["column"]][r["value"]] = r["count"]
-    binary = {c: sorted(values, key=lambda v: v.encode("utf-8")) for c, values in counts.items()}
-    return {c: max(binary[c], key=counts[c].__getitem__, default=None) for c in columns}, binary
+    def load(cls, spark: SparkSession, path: str, saved: dict) -> Preprocessor:
+        """What ``save`` wrote and returned."""
+        saved = dict(saved)
+        categories = Categories(read_category_table(spark, path), saved.pop("sizes"), saved.pop("modes"))
+        return cls(categories=categories, **saved)
 
 
 def fit_preprocessing(fit: DataFrame, roles: Roles | None = None, exact_median: bool = True) -> Preprocessor:
@@ -183,15 +179,13 @@ def fit_preprocessing(fit: DataFrame, roles: Roles | None = None, exact_median:
             means[c] = row[f"{c}__m"]
             s = row[f"{c}__s"]
             scales[c] = 1.0 if s is None or s == 0 else s
-    modes, categories = fit_text_statistics(fit, roles.text)
     return Preprocessor(
         numeric=numeric,
         medians={c: medians[c] for c in numeric},
         means=means,
         scales=scales,
         text=list(roles.text),
-        modes=modes,
-        categories=categories,
+        categories=fit_categories(fit, roles.text),
         boolean=list(roles.boolean),
         dropped=dropped,
     )

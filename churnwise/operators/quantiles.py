@@ -2,18 +2,17 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation
 buffer, so the final merge of a global median runs in a single task that holds the whole
-column. Here exact quantiles are computed without that funnel:
-
-1. the columns are melted to (feature, value) and reduced to distinct values with
-   counts (partial aggregation);
-2. those rows are range-partitioned by (feature, value) and materialised once;
-3. per-range totals (a small table) give each range its starting position, and running
-   counts inside each range give every distinct value its sorted position span;
-4. the values at the two positions around ``q * (n - 1)`` are picked with a grouped
-   aggregate and interpolated linearly.
-
-The approximate variant uses ``percentile_approx`` (Greenwald-Khanna sketches merged
-across partitions), for very large tables where an exact answer is not needed.
+column. Here exact quantiles are found by bracketing:
+
+1. quantile sketches, merged across partitions, give two values that enclose each quantile
+   with room for the sketch's rank error;
+2. one pass counts the values below each bracket and gathers only those inside it, which is a
+   few in ten thousand, equal ones together;
+3. running counts inside the bracket find the values at the two positions around
+   ``q * (n - 1)``, which are interpolated linearly.
+
+A bracket that turns out to miss its positions is widened to the whole column, so the result
+never depends on the sketch. The approximate variant returns the sketch's own answer.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.session import checkpoint_root
+#: Ranks on either side of a quantile that its bracket covers, in rank errors of the sketch.
+_ROOM = 3
 
 
 def melt(df: DataFrame, columns: Sequence[str], id_cols: Sequence[str] = ()) -> DataFrame:
@@ -38,51 +38,51 @@ def _prob_name(q: float) -> str:
     return f"q{int(round(q * 1000)):04d}"
 
 
-def exact_quantiles(long: DataFrame, probs: Sequence[float], partitions: int | None = None) -> DataFrame:
+def _picked(values: DataFrame, brackets: list[tuple]) -> DataFrame:
+    """(feature, k, low, high, part) for each bracket that holds both positions of its quantile.
+
+    ``brackets`` lists (feature, k, position, from, to); no bound stands for an open end.
+    """
+    spark = values.sparkSession
+    known = spark.createDataFrame(brackets, "feature string, k int, position double, from double, to double")
+    bounds = known.groupBy("feature").agg(F.collect_list(F.struct("k", "position", "from", "to")).alias("brackets"))
+    met = values.join(F.broadcast(bounds), "feature").select("feature", "value", F.inline("brackets"))
+    # Values below a bracket are counted together, as null.
+    inside = met.where("to IS NULL OR value <= to").groupBy(
+        "feature", "k", "position", F.when(F.col("from").isNull() | (F.col("value") >= F.col("from")), F.col("value")).alias("value")
+    ).agg(F.count("*").alias("rows"))
+    running = Window.partitionBy("feature", "k").orderBy(F.asc_nulls_first("value"))
+    placed = inside.withColumn("end", F.sum("rows").over(running)).where("value IS NOT NULL")
+    at = lambda place: F.max(F.when((F.col("end") - F.col("rows") <= place) & (place < F.col("end")), F.col("value")))
+    position = F.col("position")
+    return placed.groupBy("feature", "k").agg(
+        at(F.floor(position)).alias("low"), at(F.ceil(position)).alias("high"), F.max(position - F.floor(position)).alias("part"))
+
+
+def exact_quantiles(long: DataFrame, probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:
     """Per feature: ``non_null`` and one column per probability (linear interpolation).
 
-    Input is a (feature, value) long frame; nulls are ignored. Output columns are named
-    by :func:`quantile_column` and are null for a feature without values.
+    Input is a (feature, value) long frame; nulls are ignored. Output columns are named by
+    :func:`quantile_column`; a feature without values has no row. ``accuracy`` is that of the
+    sketches: a higher one takes more memory and gathers fewer values.
     """
-    spark = long.sparkSession
-    checkpoint_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = long.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.count("*").alias("c"))
-    ranged = (
-        counts.repartitionByRange(n_parts, "feature", "value")
-        .withColumn("part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    totals = ranged.groupBy("feature", "part").agg(F.sum("c").alias("part_c"))
-    before = Window.partitionBy("feature").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("feature")
-    offsets = totals.select(
-        F.col("feature").alias("_f"),
-        F.col("part").alias("_p"),
-        F.coalesce(F.sum("part_c").over(before), F.lit(0)).alias("offset"),
-        F.sum("part_c").over(whole).alias("n"),
-    )
-    running = Window.partitionBy("feature", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    positioned = (
-        ranged.join(offsets, (ranged["feature"] == offsets["_f"]) & (ranged["part"] == offsets["_p"]))
-        .select("feature", "value", "c", "n", (F.col("offset") + F.sum("c").over(running)).alias("end_excl"))
-        .withColumn("start", F.col("end_excl") - F.col("c"))
-    )
-    aggs = [F.max("n").alias("non_null")]
-    for q in probs:
-        pos = F.lit(float(q)) * (F.col("n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        name = _prob_name(q)
-        aggs.append(F.max(F.when((F.col("start") <= lo) & (lo < F.col("end_excl")), F.col("value"))).alias(f"{name}_lo"))
-        aggs.append(F.max(F.when((F.col("start") <= hi) & (hi < F.col("end_excl")), F.col("value"))).alias(f"{name}_hi"))
-        aggs.append(F.max(pos - lo).alias(f"{name}_t"))
-    picked = positioned.groupBy("feature").agg(*aggs)
-    out = [F.col("feature"), F.col("non_null").cast("bigint").alias("non_null")]
-    for q in probs:
-        name = _prob_name(q)
-        a, b, t = F.col(f"{name}_lo"), F.col(f"{name}_hi"), F.col(f"{name}_t")
-        out.append((a + (b - a) * t).alias(quantile_column(q)))
-    return picked.select(*out)
+    values = long.where(F.col("value").isNotNull())
+    room = _ROOM / accuracy
+    bounds = [b for q in probs for b in (max(q - room, 0.0), min(q + room, 1.0))]
+    sketched = values.groupBy("feature").agg(
+        F.count("*").alias("n"), F.percentile_approx("value", bounds, accuracy).alias("bounds")).collect()
+    counts = {r["feature"]: r["n"] for r in sketched}
+    brackets = [
+        (r["feature"], k, q * (r["n"] - 1), r["bounds"][2 * k] if q > room else None, r["bounds"][2 * k + 1] if q < 1 - room else None)
+        for r in sketched for k, q in enumerate(probs)]
+    found = {}
+    while brackets:
+        found |= {(r["feature"], r["k"]): r for r in _picked(values, brackets).collect() if None not in tuple(r)}
+        brackets = [(f, k, position, None, None) for f, k, position, *_ in brackets if (f, k) not in found]
+    between = lambda r: r["low"] + (r["high"] - r["low"]) * r["part"]
+    rows = [(f, n, *(between(found[f, k]) for k in range(len(probs)))) for f, n in counts.items()]
+    columns = ", ".join(f"{quantile_column(q)} double" for q in probs)
+    return long.sparkSession.createDataFrame(rows, f"feature string, non_null bigint, {columns}")
 
 
 def quantile_column(q: float) -> str:

@@ -7,6 +7,10 @@ materialised with a reliable checkpoint before the several fitting passes read i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,7 +93,7 @@ def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Design vector per account: scaled numerics, one-hot categories, booleans."""
     rows, prep = _fitted_on_all(spark, tables_dir)
-    return prep.design(rows)
+    return prep.design(rows).withColumn("features", vector_to_array("features"))
 
 
 def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,32 +101,48 @@ def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pp.balanced_weights(pp.features_and_label(_account_flags(spark, tables_dir)))
 
 
-def _fit_on_train(spark: SparkSession, tables_dir: str, name: str, config: tr.TrainingConfig | None = None):
-    config = config or tr.TrainingConfig()
+def _scores_after_train(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Scores of every account by the named baseline, fitted on the train split."""
+    config = tr.TrainingConfig()
+    candidate = next(c for c in config.baselines() if c.name == name)
     rows = tr.prepare_rows(account_features_frame(spark, tables_dir), config=config)
-    model, _, design = tr.fit_model(name, rows, ("train",), config)
-    return model, design
+    inputs = tr.fit_inputs(rows, ("train",), config.exact_median, config.partitions)
+    model = tr.fit_candidate(candidate, inputs)
+    scores = ml.churn_scores(model, inputs.design, keep=("account_id", "split")).checkpoint()
+    inputs.release()
+    return scores
 
 
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balanced L2 logistic regression fitted on train; churn probability of every account."""
-    model, design = _fit_on_train(spark, tables_dir, tr.LOGISTIC_REGRESSION)
-    return ml.churn_scores(model, design, keep=("account_id", "split"))
+    return _scores_after_train(spark, tables_dir, tr.LOGISTIC_REGRESSION)
 
 
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balanced 300-tree random forest fitted on train; churn probability of every account."""
-    model, design = _fit_on_train(spark, tables_dir, tr.RANDOM_FOREST)
-    return ml.churn_scores(model, design, keep=("account_id", "split"))
+    return _scores_after_train(spark, tables_dir, tr.RANDOM_FOREST)
 
 
 def score_accounts(spark: SparkSession, tables_dir: str, threshold: float = ev.DEFAULT_THRESHOLD) -> DataFrame:
     """Churn probability and the prediction at ``threshold`` for every account."""
-    model, design = _fit_on_train(spark, tables_dir, tr.LOGISTIC_REGRESSION)
-    scored = ml.churn_scores(model, design, keep=("account_id",))
+    scored = _scores_after_train(spark, tables_dir, tr.LOGISTIC_REGRESSION)
     return ml.predictions(scored, threshold).select("account_id", "score", "prediction")
 
 
+def classifier_search(
+    spark: SparkSession, tables_dir: str, candidates: Sequence[tr.Candidate] | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """The best of several classifiers on validation, tested once and saved.
+
+    By default the two baselines compete with gradient-boosted trees.
+    """
+    boosted = tr.Candidate("Gradient-Boosted Trees", GBTClassifier(maxIter=20, maxDepth=4, seed=tr.DEFAULT_SEED))
+    features = account_features_frame(spark, tables_dir)
+    return tr.search_classifiers(
+        spark, features, output_dir or new_work_dir(spark, "classifier-search"),
+        [*tr.TrainingConfig().baselines(), boosted] if candidates is None else candidates)
+
+
 def run_training(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                  config: tr.TrainingConfig | None = None) -> tr.TrainingRun:
     """The whole training job on the tables of a folder."""

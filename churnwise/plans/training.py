@@ -5,7 +5,10 @@ decision threshold with the best F1 is chosen on validation, and validation metr
 describe that first fit. Preprocessing and classifier are then refitted on train plus
 validation and evaluated on test with the same threshold (not retuned). The refit model
 is saved with its threshold and both metric sets; the metrics document and the feature
-importances are written as reports.
+importances are written as reports. Fits that don't need each other run at the same time.
+
+Any classifier that gives probabilities can take part: ``TrainingConfig.candidates`` names
+them, and ``search_classifiers`` picks the best of several on validation.
 
 The split feature rows are materialised once with a reliable checkpoint in the shared
 checkpoint folder: every later fit and scoring pass reads them instead of recomputing
@@ -16,7 +19,12 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
+
+from pyspark.ml import Model
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +33,24 @@ from churnwise.operators import evaluation as ev
 from churnwise.operators import models as ml
 from churnwise.operators import preprocessing as pp
 from churnwise.operators.splitting import DEFAULT_SEED, assign_splits
-from churnwise.session import checkpoint_root
-from churnwise.sources.sinks import read_report_csv, write_single_csv, write_text_document
+from churnwise.session import checkpoint_root, run_together
+from churnwise.sources.sinks import read_report_csv, read_text_document, write_single_csv, write_text_document
 
 LOGISTIC_REGRESSION = "Logistic Regression"
 RANDOM_FOREST = "Random Forest"
-MODEL_KINDS = {LOGISTIC_REGRESSION: "logistic_regression", RANDOM_FOREST: "random_forest"}
 SELECTION_METRIC = "f1"
 IMPORTANCE_SCHEMA = "model string, feature string, importance double"
 METRIC_FIELDS = ("threshold", "accuracy", "precision", "recall", "f1", "roc_auc", "average_precision")
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """A named classifier to train."""
+
+    name: str
+    classifier: ml.Classifier
+
+
 @dataclass
 class TrainingConfig:
     seed: int = DEFAULT_SEED
@@ -44,12 +59,18 @@ class TrainingConfig:
     num_trees: int = 300
     max_depth: int = 8
     thresholds: tuple[float, ...] = ev.DEFAULT_THRESHOLDS
-    models: tuple[str, ...] = (LOGISTIC_REGRESSION, RANDOM_FOREST)
+    #: Classifiers to train instead of the two baselines.
+    candidates: Sequence[Candidate] | None = None
     exact_median: bool = True
     # Partitions of the design rows. Sampling follows them, so the same number gives the
     # same model on every cluster; raise it with the number of accounts.
     partitions: int = 16
 
+    def baselines(self) -> list[Candidate]:
+        """Balanced logistic regression and random forest."""
+        forest = ml.random_forest(self.num_trees, self.max_depth, seed=self.seed)
+        return [Candidate(LOGISTIC_REGRESSION, ml.logistic_regression()), Candidate(RANDOM_FOREST, forest)]
+
 
 @dataclass
 class ModelResult:
@@ -57,11 +78,9 @@ class ModelResult:
     threshold: float
     validation: dict
     test: dict
-    importances: list[tuple[str, float]]
     model_path: str
-    feature_names: list[str]
-    model: object = None
-    preprocessor: pp.Preprocessor | None = None
+    model: Model
+    preprocessor: pp.Preprocessor
 
 
 @dataclass
@@ -87,8 +106,12 @@ class TrainingRun:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Impurity importances of every model that has them, largest first."""
-        records = [(r.name, f, float(v)) for r in self.results for f, v in r.importances]
-        return spark.createDataFrame(records, IMPORTANCE_SCHEMA).orderBy(F.desc("importance"), F.asc("feature"))
+        found = spark.createDataFrame([], IMPORTANCE_SCHEMA)
+        for r in self.results:
+            own = ml.feature_importances(r.model, r.preprocessor.feature_table(spark))
+            if own is not None:
+                found = found.unionByName(own.select(F.lit(r.name).alias("model"), "feature", "importance"))
+        return found.orderBy(F.desc("importance"), F.asc("feature"))
 
     def report(self) -> dict:
         return {
@@ -148,20 +171,9 @@ def fit_inputs(rows: DataFrame, fit_splits: tuple[str, ...], exact_median: bool
     return FittedInputs(prep, design, tuple(fit_splits))
 
 
-def fit_classifier(name: str, inputs: FittedInputs, config: TrainingConfig):
+def fit_candidate(candidate: Candidate, inputs: FittedInputs) -> Model:
     """Fit one classifier on the fit splits of ``inputs``."""
-    train = inputs.design.where(F.col("split").isin(*inputs.fit_splits))
-    if name == LOGISTIC_REGRESSION:
-        return ml.fit_logistic_regression(train)
-    if name == RANDOM_FOREST:
-        return ml.fit_random_forest(train, num_trees=config.num_trees, max_depth=config.max_depth, seed=config.seed)
-    raise ValueError(f"unknown model {name!r}")
-
-
-def fit_model(name: str, rows: DataFrame, fit_splits: tuple[str, ...], config: TrainingConfig):
-    """Fit preprocessing, class weights and one classifier on the given splits."""
-    inputs = fit_inputs(rows, fit_splits, config.exact_median, config.partitions)
-    return fit_classifier(name, inputs, config), inputs.preprocessor, inputs.design
+    return ml.fit_classifier(candidate.classifier, inputs.design.where(F.col("split").isin(*inputs.fit_splits)))
 
 
 def metric_set(scored: DataFrame, threshold: float) -> dict:
@@ -200,57 +212,97 @@ def _slug(name: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_")
 
 
+def _scored(model: Model, inputs: FittedInputs, split: str) -> DataFrame:
+    return ml.churn_scores(model, inputs.design.where(F.col("split") == split), keep=("account_id", "label")).persist()
+
+
+def fit_and_tune(candidate: Candidate, inputs: FittedInputs, thresholds: Sequence[float]) -> tuple[float, dict]:
+    """Fit on train; the threshold with the best F1 on validation, and the metrics there."""
+    scored = _scored(fit_candidate(candidate, inputs), inputs, "validation")
+    best = ev.best_threshold(ev.threshold_sweep(scored, thresholds)).first()
+    # Without validation rows there is nothing to tune on; fall back to 0.5.
+    threshold = float(best["threshold"]) if best is not None else ev.DEFAULT_THRESHOLD
+    metrics = metric_set(scored, threshold)
+    scored.unpersist()
+    return threshold, metrics
+
+
+def _test_and_save(candidate: Candidate, model: Model, inputs: FittedInputs, threshold: float, validation: dict, output_dir: str) -> ModelResult:
+    scored = _scored(model, inputs, "test")
+    test = metric_set(scored, threshold)
+    scored.unpersist()
+    path = f"{output_dir.rstrip('/')}/models/{_slug(candidate.name)}"
+    save_model(scored.sparkSession, model, candidate.name, inputs.preprocessor, threshold, path,
+               {"validation_metrics": validation, "test_metrics": test})
+    return ModelResult(candidate.name, threshold, validation, test, path, model, inputs.preprocessor)
+
+
+def _inputs(rows: DataFrame, config: TrainingConfig, *splits: str) -> FittedInputs:
+    return fit_inputs(rows, splits, config.exact_median, config.partitions)
+
+
+def _checked(candidates: Sequence[Candidate]) -> list[Candidate]:
+    """The candidates, which must have different names and model folders."""
+    repeated = [name for name, count in Counter(_slug(c.name) for c in candidates).items() if count > 1]
+    if repeated or not candidates:
+        raise ValueError(f"repeated names: {repeated}" if repeated else "no classifier to train")
+    return list(candidates)
+
+
 def train_and_evaluate(
     spark: SparkSession, features: DataFrame, output_dir: str, config: TrainingConfig | None = None
 ) -> TrainingRun:
     """Run the whole training job and write models and reports under ``output_dir``."""
     config = config or TrainingConfig()
+    candidates = _checked(config.candidates if config.candidates is not None else config.baselines())
     rows = prepare_rows(features, config=config)
     run = TrainingRun(rows=rows, config=config, output_dir=output_dir)
-    first = fit_inputs(rows, ("train",), config.exact_median, config.partitions)
-    second = fit_inputs(rows, ("train", "validation"), config.exact_median, config.partitions)
-    for name in config.models:
-        model = fit_classifier(name, first, config)
-        val_scored = ml.churn_scores(
-            model, first.design.where(F.col("split") == "validation"), keep=("account_id", "label")
-        ).persist()
-        best = ev.best_threshold(ev.threshold_sweep(val_scored, config.thresholds)).first()
-        # Without validation rows there is nothing to tune on; fall back to 0.5.
-        threshold = float(best["threshold"]) if best is not None else ev.DEFAULT_THRESHOLD
-        validation = metric_set(val_scored, threshold)
-        val_scored.unpersist()
-
-        refit = fit_classifier(name, second, config)
-        refit_prep = second.preprocessor
-        test_scored = ml.churn_scores(
-            refit, second.design.where(F.col("split") == "test"), keep=("account_id", "label")
-        ).persist()
-        test = metric_set(test_scored, threshold)
-        test_scored.unpersist()
-
-        names = refit_prep.feature_names()
-        model_path = f"{output_dir.rstrip('/')}/models/{_slug(name)}"
-        save_model(spark, refit, name, refit_prep, threshold, model_path,
-                   {"validation_metrics": validation, "test_metrics": test})
-        run.results.append(
-            ModelResult(
-                name=name,
-                threshold=threshold,
-                validation=validation,
-                test=test,
-                importances=ml.feature_importances(refit, names),
-                model_path=model_path,
-                feature_names=names,
-                model=refit,
-                preprocessor=refit_prep,
-            )
-        )
+    first, second = run_together(spark, [
+        partial(_inputs, rows, config, "train"), partial(_inputs, rows, config, "train", "validation")])
+    # A refit needs no threshold, so it runs beside the fit that is tuned.
+    found = run_together(spark, [
+        *(partial(fit_and_tune, c, first, config.thresholds) for c in candidates),
+        *(partial(fit_candidate, c, second) for c in candidates)])
+    tuned, refit = found[: len(candidates)], found[len(candidates) :]
+    run.results = run_together(spark, [
+        partial(_test_and_save, c, model, second, *choice, output_dir) for c, model, choice in zip(candidates, refit, tuned)])
     first.release()
     second.release()
     write_reports(spark, run)
     return run
 
 
+SEARCH_METRICS = ("f1", "roc_auc", "average_precision")
+SEARCH_SCHEMA = (
+    "model string, threshold double, " + ", ".join(f"validation_{m} double" for m in SEARCH_METRICS)
+    + ", selected boolean, " + ", ".join(f"test_{m} double" for m in SEARCH_METRICS))
+
+
+def search_classifiers(
+    spark: SparkSession, features: DataFrame, output_dir: str, candidates: Sequence[Candidate], config: TrainingConfig | None = None
+) -> DataFrame:
+    """Validation metrics of every candidate, and test metrics of the best one only.
+
+    The candidate with the highest F1 on validation (a tie goes to the first name) is refit on
+    train plus validation, measured on test at its threshold and saved under ``output_dir``.
+    So the test rows serve one measurement and no choice.
+    """
+    config = config or TrainingConfig()
+    candidates = sorted(_checked(candidates), key=lambda c: c.name)
+    rows = prepare_rows(features, config=config)
+    first = _inputs(rows, config, "train")
+    tuned = run_together(spark, [partial(fit_and_tune, c, first, config.thresholds) for c in candidates])
+    first.release()
+    best = max(range(len(candidates)), key=lambda k: tuned[k][1][SELECTION_METRIC] or 0.0)
+    second = _inputs(rows, config, "train", "validation")
+    chosen = _test_and_save(candidates[best], fit_candidate(candidates[best], second), second, *tuned[best], output_dir)
+    second.release()
+    return spark.createDataFrame([
+        (c.name, threshold, *(metrics[m] for m in SEARCH_METRICS), k == best,
+         *(chosen.test[m] if k == best else None for m in SEARCH_METRICS))
+        for k, (c, (threshold, metrics)) in enumerate(zip(candidates, tuned))], SEARCH_SCHEMA)
+
+
 def write_reports(spark: SparkSession, run: TrainingRun) -> None:
     """The metrics JSON document and the feature-importance CSV of a run."""
     base = run.output_dir.rstrip("/")
@@ -273,13 +325,13 @@ def save_model(
     extra: dict | None = None,
 ) -> None:
     """Save a fitted model with its preprocessing, threshold and metrics (JSON sidecar)."""
-    model.write().overwrite().save(f"{model_path}/model")
+    ml.save_classifier(model, f"{model_path}/model")
     sidecar = {
         "model": name,
-        "kind": MODEL_KINDS[name],
+        "classifier": type(model).__name__,
         "threshold": float(threshold),
         "threshold_selection_metric": SELECTION_METRIC,
-        "preprocessing": preprocessor.to_dict(),
+        "preprocessing": preprocessor.save(f"{model_path}/categories"),
         **(extra or {}),
     }
     write_text_document(spark, json.dumps(sidecar), f"{model_path}/metadata")
@@ -289,8 +341,8 @@ def score_with_saved_model(spark: SparkSession, model_path: str, features: DataF
     """Score feature rows with a saved model: account_id, score and prediction.
 
     ``features`` are feature-table rows (as built by the feature jobs); the saved
-    preprocessing is applied as projections and the saved threshold decides the
-    prediction (score >= threshold).
+    preprocessing is applied and the saved threshold decides the prediction
+    (score >= threshold).
     """
     model, meta, prep = load_saved_model(spark, model_path)
     design = prep.design(pp.features_and_label(features) if "churn_flag" in features.columns else features)
@@ -300,8 +352,6 @@ def score_with_saved_model(spark: SparkSession, model_path: str, features: DataF
 
 def load_saved_model(spark: SparkSession, model_path: str):
     """A saved model with its metadata: (model, metadata dict, Preprocessor)."""
-    from churnwise.sources.sinks import read_text_document
-
     meta = json.loads(read_text_document(spark, f"{model_path}/metadata"))
-    model = ml.load_model(meta["kind"], f"{model_path}/model")
-    return model, meta, pp.Preprocessor.from_dict(meta["preprocessing"])
+    model = ml.load_classifier(spark, f"{model_path}/model")
+    return model, meta, pp.Preprocessor.load(spark, f"{model_path}/categories", meta["preprocessing"])

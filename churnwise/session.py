@@ -12,6 +12,10 @@ import os
 import tempfile
 import uuid
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings every churnwise job relies on: adaptive execution (runtime broadcast choice,
@@ -112,3 +116,16 @@ def local_path(uri: str) -> str | None:
     if "://" in uri:
         return None
     return os.path.abspath(uri)
+
+
+def run_together(spark: SparkSession, tasks: Sequence[Callable[[], object]]) -> list:
+    """Run functions that start Spark jobs at the same time; their results in order.
+
+    Spark shares its cores among the jobs, so the short stages of one fill the gaps that the
+    other leaves. The first error is raised once all have ended.
+    """
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in started]

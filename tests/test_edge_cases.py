@@ -72,7 +72,7 @@ def test_more_than_ten_thousand_categories(spark):
         F.col("id").cast("string").alias("account_id"), F.col("id").cast("double").alias("seats"),
         F.concat(F.lit("v"), F.lpad(F.col("id").cast("string"), 5, "0")).alias("industry"), (F.col("id") % 2).cast("int").alias("label"))
     fitted = preprocessing.fit_preprocessing(rows)
-    row = fitted.design(rows.where("account_id = '10400'")).first()["features"]
+    row = fitted.design(rows.where("account_id = '10400'")).first()["features"].toArray()
     assert len(row) == 10_501 and row[1 + 10_400] == 1.0 and sum(row[1:]) == 1.0
     hits = fitted.one_hot(rows.where("account_id = '7'")).where("indicator = 1").collect()
     assert [r["feature"] for r in hits] == ["industry_v00007"]

@@ -63,7 +63,8 @@ def test_preprocess_shapes_and_roles(spark):
     prep = pp.fit_preprocessing(df)
     design = prep.design(df).orderBy("account_id").collect()
     assert len(design) == 3 and all(len(r["features"]) == 6 for r in design)
-    assert prep.feature_names() == ["num", "cat1_a", "cat1_b", "cat2_bar", "cat2_foo", "flag"]
+    names = [r["feature"] for r in prep.feature_table(spark).orderBy("position").collect()]
+    assert names == ["num", "cat1_a", "cat1_b", "cat2_bar", "cat2_foo", "flag"]
     assert prep.medians["num"] == 2.0
     # Imputed values 1, 2, 3: mean 2, population std sqrt(2/3).
     assert design[0]["features"][0] == pytest.approx(-1 / np.sqrt(2 / 3))
@@ -77,7 +78,7 @@ def test_median_interpolates_mode_breaks_ties_and_unseen_category_is_all_zero(sp
     )
     prep = pp.fit_preprocessing(fit)
     assert prep.medians["x"] == 2.5
-    assert prep.modes["c"] == "a"
+    assert prep.categories.modes["c"] == "a"
     other = spark.createDataFrame([(9, None, "zzz")], "account_id bigint, x double, c string")
     row = prep.one_hot(other).collect()
     assert sorted(r["feature"] for r in row) == ["c_a", "c_b"]
@@ -97,12 +98,13 @@ def test_balanced_weights_give_each_class_half(spark):
     assert totals[0] == pytest.approx(5.0) and totals[1] == pytest.approx(5.0)
 
 
-def test_exact_quantiles_match_numpy_with_ties(spark):
+@pytest.mark.parametrize("accuracy", [10, 100, 10_000])
+def test_exact_quantiles_match_numpy_with_ties(spark, accuracy):
     rng = np.random.default_rng(3)
     values = np.concatenate([rng.integers(0, 20, 500).astype(float), rng.normal(size=300)])
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    row = exact_quantiles(melt(df, ["x"]), probs, partitions=5).first()
+    row = exact_quantiles(melt(df, ["x"]), probs, accuracy=accuracy).first()
     for q in probs:
         assert row[quantile_column(q)] == pytest.approx(np.quantile(values, q), rel=1e-12, abs=1e-12)
     assert row["non_null"] == len(values)
@@ -115,16 +117,16 @@ def test_models_score_in_unit_interval_and_forest_has_importances(spark):
     design = prep.design(df, keep=("account_id", "label")).withColumn(
         "weight", pp.weight_column(pp.class_weights(df))
     )
-    forest = ml.fit_random_forest(design, num_trees=10, seed=42)
-    logit = ml.fit_logistic_regression(design)
+    forest = ml.fit_classifier(ml.random_forest(num_trees=10, seed=42), design)
+    logit = ml.fit_classifier(ml.logistic_regression(), design)
     for model in (forest, logit):
         scores = [r["score"] for r in ml.churn_scores(model, design).collect()]
         assert all(0.0 <= s <= 1.0 for s in scores)
-    imps = ml.feature_importances(forest, prep.feature_names())
-    assert imps and [v for _, v in imps] == sorted((v for _, v in imps), reverse=True)
-    assert sum(v for _, v in imps) == pytest.approx(1.0)
-    assert ml.feature_importances(logit, prep.feature_names()) == []
-    again = ml.fit_random_forest(design, num_trees=10, seed=42)
+    features = prep.feature_table(spark)
+    imps = {r["feature"]: r["importance"] for r in ml.feature_importances(forest, features).collect()}
+    assert set(imps) == {"num", "cat_a", "cat_b", "flag"} and sum(imps.values()) == pytest.approx(1.0)
+    assert ml.feature_importances(logit, features) is None
+    again = ml.fit_classifier(ml.random_forest(num_trees=10, seed=42), design)
     a = [r["score"] for r in ml.churn_scores(forest, design).orderBy("account_id").collect()]
     b = [r["score"] for r in ml.churn_scores(again, design).orderBy("account_id").collect()]
     assert a == b
@@ -152,7 +154,7 @@ def test_saved_model_scores_new_rows_at_its_threshold(spark):
     design = prep.design(df, keep=("account_id", "label")).withColumn(
         "weight", pp.weight_column(pp.class_weights(df))
     )
-    model = ml.fit_logistic_regression(design)
+    model = ml.fit_classifier(ml.logistic_regression(), design)
     path = tempfile.mkdtemp(prefix="model-") + "/lr"
     tr.save_model(spark, model, tr.LOGISTIC_REGRESSION, prep, 0.37, path)
     scored = {r["account_id"]: r for r in tr.score_with_saved_model(spark, path, df).collect()}
@@ -213,3 +215,48 @@ def test_metric_set_of_an_empty_split(spark):
     m = tr.metric_set(empty, 0.5)
     assert (m["tn"], m["fp"], m["fn"], m["tp"]) == (0, 0, 0, 0)
     assert m["roc_auc"] is None and m["confusion_matrix"] == [[0, 0], [0, 0]]
+
+
+def test_a_column_may_have_very_many_categories(spark):
+    count = 100_000
+    rows = spark.range(2 * count).select(
+        F.col("id").alias("account_id"), F.format_string("c%06d", F.col("id") % count).alias("cat"),
+        F.when(F.col("id") % 7 > 0, F.col("id") % 5).cast("double").alias("num"), (F.col("id") % 2).cast("int").alias("label"))
+    prep = pp.fit_preprocessing(rows)
+    assert prep.categories.sizes == {"cat": count} and prep.categories.modes == {"cat": "c000000"}
+    design = prep.design(rows, keep=("account_id", "label")).withColumn("weight", F.lit(1.0))
+    plan = design._jdf.queryExecution().toString()
+    assert "c000001" not in plan
+    row = design.where("account_id = 100123").first()["features"]
+    assert row.size == count + 1 and row[1 + 123] == 1.0 and row.numNonzeros() <= 2
+    model = ml.fit_classifier(ml.logistic_regression(max_iter=3), design)
+    assert model.numFeatures == count + 1
+    named = prep.feature_table(spark).where("position in (0, 1, 100000)").orderBy("position").collect()
+    assert [r["feature"] for r in named] == ["num", "cat_c000000", "cat_c099999"]
+
+
+def test_any_classifier_trains_saves_and_competes(spark, small_dir, tmp_path):
+    from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
+
+    from churnwise.plans import training as tr
+    from churnwise.plans.feature_jobs import account_features_frame
+
+    config = tr.TrainingConfig(num_trees=5)
+    features = account_features_frame(spark, small_dir).checkpoint()
+    tree = tr.Candidate("Tree", DecisionTreeClassifier(maxDepth=3))
+    twin = tr.Candidate("A Twin", DecisionTreeClassifier(maxDepth=3))
+    candidates = [*config.baselines(), tree, twin]
+    found = tr.search_classifiers(spark, features, str(tmp_path / "one"), candidates, config)
+    rows = {r["model"]: r for r in found.collect()}
+    assert rows == {r["model"]: r for r in tr.search_classifiers(spark, features, str(tmp_path / "two"), candidates[::-1], config).collect()}
+    best = min(rows.values(), key=lambda r: (-r["validation_f1"], r["model"]))
+    assert [r["model"] for r in rows.values() if r["selected"]] == [best["model"]]
+    assert all((r["test_f1"] is None) == (not r["selected"]) for r in rows.values())
+    config.candidates = [tree]
+    run = tr.train_and_evaluate(spark, features, str(tmp_path / "three"), config)
+    assert run.results[0].validation["f1"] == rows["Tree"]["validation_f1"]
+    scored = tr.score_with_saved_model(spark, run.results[0].model_path, features)
+    assert scored.count() == features.count()
+    for wrong in ([], [tree, tree], [tr.Candidate("SVC", LinearSVC())]):
+        with pytest.raises(ValueError):
+            tr.search_classifiers(spark, features, str(tmp_path / "four"), wrong, config)
