@@ -2,9 +2,8 @@
 
 Each feature group is aggregated to one row per account *before* it is joined to the
 accounts, which prevents fan-out between the activity tables. All aggregates are
-built-in. Those of usage are partially aggregated before their shuffle; those of
-subscriptions and tickets follow a join on the same key and are divided only where the
-session forces the split of skewed joins.
+built-in and partially aggregated before their shuffle, so a hot account costs each task one
+row.
 """
 
 from __future__ import annotations

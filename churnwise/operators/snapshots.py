@@ -8,8 +8,8 @@ so features never leak what happened after churn.
 The time bound differs per account, so it stays a join condition: the activity tables
 are equi-joined to the per-account cutoffs on their key and then filtered. No join here
 emits pairs beyond one row per activity row. Adaptive execution splits the join of a hot
-subscription by itself, and that of a hot account, whose rows are aggregated without another
-shuffle, where ``spark.sql.adaptive.forceOptimizeSkewedJoin`` is on, as in ``build_session``.
+subscription; that of a hot account, whose rows are then aggregated by the same key, is divided
+beforehand (see ``hot_keys``).
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.expressions import floor_at
 from churnwise.functions.parsing import midnight
+from churnwise.operators.hot_keys import divided_join
 from churnwise.operators.typed import TypedTables
 from churnwise.schemas import DATE_COLUMNS
 
@@ -121,7 +122,7 @@ def snapshot_dates(accounts: DataFrame, first_churn: DataFrame, observation_end:
 
 def subscriptions_at_snapshot(subscriptions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Subscriptions that started before their account's cutoff, ended ones included."""
-    joined = subscriptions.join(snapshots.select("account_id", "snapshot_date"), "account_id", "inner")
+    joined = divided_join(subscriptions, snapshots.select("account_id", "snapshot_date"), "account_id", "subscription_id")
     visible = joined.where(
         F.col("start_date").isNotNull() & (F.col("start_date") < cutoff_of(F.col("snapshot_date")))
     )
@@ -134,7 +135,7 @@ def tickets_at_snapshot(tickets: DataFrame, snapshots: DataFrame) -> DataFrame:
     The two views are independent: a ticket closed before the cutoff counts as closed even
     when its submission time does not parse, and an open ticket counts only as submitted.
     """
-    joined = tickets.join(snapshots.select("account_id", "snapshot_date"), "account_id", "inner")
+    joined = divided_join(tickets, snapshots.select("account_id", "snapshot_date"), "account_id", "ticket_id")
     cutoff = cutoff_of(F.col("snapshot_date"))
     flagged = joined.withColumns(
         {

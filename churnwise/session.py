@@ -25,8 +25,6 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot key even where that adds a shuffle before the aggregation after the join.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Checkpoint files go when nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
