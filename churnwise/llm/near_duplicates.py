@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
-from churnwise.llm.tables import materialised, packed_row, unpacked
+from churnwise.llm.tables import exact_id, materialised, packed_row, unpacked
 from churnwise.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -247,8 +247,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     agree. Rows without an id are kept. An empty table gives an empty result.
     """
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    signed = materialised(
-        rows.mapInPandas(_sign, "id long, n_shingles long, set_key binary, signature array<int>"), "shingle-signatures")
+    signed = rows.withColumn("id", exact_id("id")).mapInPandas(_sign, "id string, n_shingles long, set_key binary, signature array<int>")
+    signed = materialised(signed.withColumn("id", F.col("id").cast("long")), "shingle-signatures")
     classes = signed.where("id IS NOT NULL AND set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     classes = materialised(classes, "shingle-classes")

@@ -11,6 +11,7 @@ task holds one pool of waiting examples of bounded size.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.subwords import piece_encoder, tokenizer_file
+from churnwise.llm.tables import exact_id
 from churnwise.sources.tables import read_table
 
 END_ID = 1
@@ -75,10 +77,16 @@ class Packer:
         return example, start, len(ids), max(0, len(ids) - prompt), self.sequence, offset, ids
 
     def _fill(self, leave: int) -> Iterator[tuple]:
-        """Fill sequences until at most ``leave`` tokens wait."""
-        waiting = self.waiting
-        needs = np.array([(len(ids), 1, max(0, len(ids) - prompt)) for _, _, ids, prompt in waiting], np.float64).reshape(-1, 3)
-        here = np.ones(len(waiting), bool)
+        """Fill sequences until at most ``leave`` tokens wait.
+
+        Examples of equal needs wait together, so a choice looks at different needs only.
+        """
+        groups: dict[tuple, deque] = {}
+        for waiting in self.waiting:
+            groups.setdefault(self._needs(waiting), deque()).append(waiting)
+        needs = np.array(list(groups), np.float64).reshape(-1, 3)
+        places, queues = {need: k for k, need in enumerate(groups)}, list(groups.values())
+        here = np.ones(len(queues), bool)
         while self.tokens > leave:
             room, offset = self.room.copy(), 0
             while room.min() >= 1 and here.any():
@@ -88,7 +96,7 @@ class Packer:
                 best = int(np.argmax(np.where(fits, score, -1)))
                 if not (fits[best] and here[best]):
                     best = int(np.argmax(score))
-                example, start, ids, prompt = waiting[best]
+                example, start, ids, prompt = queues[best][0]
                 cut = self._longest(len(ids), prompt, room)
                 if cut < len(ids):
                     cut = min(cut, len(ids) - self.limits.min_piece)
@@ -98,14 +106,23 @@ class Packer:
                 offset += cut
                 room -= (cut, 1, max(0, cut - prompt))
                 self.tokens -= cut
-                if cut == len(ids):
-                    here[best] = False
-                else:
-                    prompt = max(0, prompt - cut)
-                    waiting[best] = (example, start + cut, ids[cut:], prompt)
-                    needs[best] = (len(ids) - cut, 1, max(0, len(ids) - cut - prompt))
+                queues[best].popleft()
+                here[best] = bool(queues[best])
+                if cut < len(ids):
+                    rest = (example, start + cut, ids[cut:], max(0, prompt - cut))
+                    place = places.setdefault(self._needs(rest), len(queues))
+                    if place == len(queues):
+                        queues.append(deque())
+                        needs, here = np.vstack([needs, self._needs(rest)]), np.append(here, True)
+                    queues[place].append(rest)
+                    here[place] = True
             self.sequence += 1
-        self.waiting = [w for w, stays in zip(waiting, here) if stays]
+        self.waiting = [waiting for queue in queues for waiting in queue]
+
+    @staticmethod
+    def _needs(waiting: tuple) -> tuple[int, int, int]:
+        _, _, ids, prompt = waiting
+        return len(ids), 1, max(0, len(ids) - prompt)
 
 
 def pack_documents(
@@ -119,7 +136,7 @@ def pack_documents(
     from the partition, so that a task that runs again gives the same ones. Repeated rows are
     packed each for itself; an empty table gives an empty result.
     """
-    columns = [F.col(id).cast("long").alias("id"), F.col(text).alias("text")]
+    columns = [exact_id(id).alias("id"), F.col(text).alias("text")]
     columns += [F.col(prompt).alias("prompt")] if prompt else []
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

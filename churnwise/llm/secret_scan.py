@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.tables import let, materialised, packed_row, unpacked
+from churnwise.llm.tables import let, materialised, packed_row, running, unpacked
 from churnwise.sources.tables import read_table
 
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -47,6 +47,7 @@ ENCODINGS = (
 #: p-values are counted in bins of a tenth of a power of ten, down to 10 ** -30.
 BINS_PER_POWER, LAST_BIN = 10, 300
 MASK = "[SECRET]"
+_SPANS_AT_ONCE = 64
 
 RESULTS = ("n_assign", "n_access", "n_hex", "base_sha256", "spans")
 
@@ -62,10 +63,10 @@ PATTERNS = (_Pattern("assign", ASSIGN), _Pattern("access", ACCESS), _Pattern("he
 
 def _located(matches: str, gaps: str, order: int) -> Column:
     """Matches with their code point offsets, from the texts between them."""
-    length = lambda texts: F.aggregate(texts, F.lit(0), lambda total, x: total + F.length(x))
-    begin = lambda i: length(F.slice(gaps, F.lit(1), i + 1)) + length(F.slice(matches, F.lit(1), i))
-    return F.transform(matches, lambda match, i: let(begin(i), lambda start: F.struct(
-        start.alias("start"), F.lit(order).alias("kind"), (start + F.length(match)).alias("end"), match.alias("match"))))
+    sizes = F.zip_with(matches, F.slice(gaps, F.lit(1), F.size(matches)), lambda match, gap: F.length(match) + F.length(gap))
+    begins = F.zip_with(running(sizes, F.lit(0), lambda a, b: a + b), F.slice(gaps, F.lit(1), F.size(matches)), lambda n, gap: n + F.length(gap))
+    return F.zip_with(matches, begins, lambda match, start: F.struct(
+        start.alias("start"), F.lit(order).alias("kind"), (start + F.length(match)).alias("end"), match.alias("match")))
 
 
 def _with_matches(rows: DataFrame) -> DataFrame:
@@ -193,21 +194,29 @@ def redact_secrets(
 ) -> DataFrame:
     """The same documents and columns, each secret in the text replaced by ``mask``.
 
-    Overlapping spans are replaced together by one mask. Null texts stay null. ``length`` may
+    Overlapping spans are replaced together by one mask. Null texts stay null, repeated rows all
+    stay, and an empty table gives an empty result. ``length`` may
     name a column that holds the text's length in characters; it is brought up to date where
     the text changes.
     """
     names = docs.columns
     source = F.col("row").getField(text)
-    piece = lambda start, end: F.substring(source, start + 1, end - start)
-    # Built in one pass over the spans: how far the text is copied, and the pieces so far.
-    begin = F.struct(F.lit(0).alias("done"), F.array().cast("array<string>").alias("pieces"))
-    step = lambda acc, s: F.when(s["start"] >= acc["done"], F.struct(
-        s["end"].alias("done"),
-        F.concat(acc["pieces"], F.array(piece(acc["done"], s["start"]), F.lit(mask))).alias("pieces"))).otherwise(
-        F.struct(F.greatest(acc["done"], s["end"]).alias("done"), acc["pieces"].alias("pieces")))
-    rest = lambda acc: F.array_join(F.concat(acc["pieces"], F.array(piece(acc["done"], F.length(source)))), "")
-    redacted = F.when(F.size("all") > 0, F.aggregate("all", begin, step, rest)).otherwise(source)
+    cut = lambda whole, start, end: F.substring(whole, start + 1, end - start)
+    # A span that starts within what earlier ones cover is part of their mask.
+    covered = running(F.col("all.end"), F.lit(0), F.greatest)
+    spans = F.zip_with("all", covered, lambda s, done: F.struct(s["start"].alias("start"), done.alias("done")))
+
+    def masked(own: Column) -> Column:
+        """The text up to the last of some neighbouring spans, which is looked up in the source once."""
+        begin, end = F.get(own, F.lit(0))["done"], F.element_at(own, -1)["start"]
+        return let(F.struct(begin.alias("begin"), cut(source, begin, F.greatest(begin, end)).alias("text")), lambda near: F.array_join(F.transform(
+            own, lambda s: F.when(s["start"] >= s["done"], F.concat(
+                cut(near["text"], s["done"] - near["begin"], s["start"] - near["begin"]), F.lit(mask))).otherwise("")), ""))
+
+    blocks = lambda all: F.transform(
+        F.sequence(F.lit(0), F.size(all) - 1, F.lit(_SPANS_AT_ONCE)), lambda k: let(F.slice(all, k + 1, F.lit(_SPANS_AT_ONCE)), masked))
+    rest = cut(source, F.array_max("all.end"), F.length(source))
+    redacted = F.when(F.size("all") > 0, F.concat(F.array_join(let(spans, blocks), ""), rest)).otherwise(source)
     rows = _scanned(docs, names, text, dismissed_share).withColumn("redacted", redacted)
     changed = {text: F.col("redacted")}
     if length:

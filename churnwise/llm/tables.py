@@ -37,6 +37,30 @@ def unpacked(row: str, names: Sequence[str], without: Sequence[str] = ()) -> lis
     return [F.col(row).getField(n).alias(n) for n in names if n.lower() not in taken]
 
 
+def exact_id(name: str) -> Column:
+    """An id as text, since pandas would round large whole numbers next to a null."""
+    return F.col(name).cast("long").cast("string")
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, for use inside array functions."""
     return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, start: Column, combine) -> Column:
+    """For each element of an array, all elements before it combined, from ``start`` on.
+
+    Elements are combined by blocks, then blocks, so a long array takes little more than linear
+    time. ``combine`` must not mind the grouping, like a sum or a maximum.
+    """
+    block = 64
+    fold = lambda part, begin: F.aggregate(part, begin, lambda a, b: combine(a, b))
+    of = lambda i: F.floor(i / block).cast("int")
+
+    def by_element(all: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), of(F.size(all))), lambda b: fold(F.slice(all, b * block + 1, F.lit(block)), start))
+        before = lambda sums: F.transform(sums, lambda _, b: fold(F.slice(sums, F.lit(1), b), start))
+        return let(let(blocks, before), lambda firsts: F.transform(
+            all, lambda _, i: fold(F.slice(all, of(i) * block + 1, i % block), F.get(firsts, of(i)))))
+
+    return let(values, by_element)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from churnwise.llm import token_coder as coder
 from churnwise.llm.files import located, new_shared_folder, one_task_each, unique_name
 from churnwise.llm.subwords import piece_encoder, tokenizer_file
-from churnwise.llm.tables import materialised
+from churnwise.llm.tables import exact_id, materialised
 from churnwise.sources.tables import read_table
 
 END_ID = 2
@@ -103,8 +103,8 @@ def write_token_files(
     """Write the ids of all documents, each ended by ``end_id``, to new files.
 
     Returns (path, place, documents, tokens) for each file, ``place`` being its rank among the
-    files. Null and empty texts are just the end id; rows without an id come first. An empty
-    table gives no files.
+    files. Null and empty texts are just the end id; rows without an id come first. Repeated
+    rows are written each for itself, and an empty table gives no files.
     """
     folder = new_shared_folder(docs.sparkSession, "token-files")
 
@@ -127,7 +127,7 @@ def write_token_files(
                 "documents": [len(writer.keys)], "tokens": [writer.tokens]})
 
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    ordered = rows.repartitionByRange("id").sortWithinPartitions("id")
+    ordered = rows.repartitionByRange("id").sortWithinPartitions("id").withColumn("id", exact_id("id"))
     return materialised(
         ordered.mapInPandas(write, "path string, place long, documents long, tokens long"), "token-file-list")
 

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.files import located, new_shared_folder, one_task_each, unique_name
-from churnwise.llm.tables import materialised
+from churnwise.llm.tables import exact_id, materialised
 from churnwise.sources.tables import read_table
 
-#: Payload bytes after which a new archive is begun, and rows of a result batch.
+#: Bytes of records after which a new archive is begun, and rows of a result batch.
 ARCHIVE_BYTES = 64 << 20
 _RESULT_ROWS = 2_000
 #: Payloads of fewer bytes are kept with each record.
@@ -99,7 +99,8 @@ def as_revisit(record: Record, refers_to: int) -> Record:
 def write_archives(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Write pages to archives of one gzip stream each; returns (archive, id, bytes, digest) per record.
 
-    Null html is an empty payload, and a null url gives a record without a target.
+    Null html is an empty payload, and a null url gives a record without a target. Every row has
+    a record of its own, repeated ones too; an empty table gives no archives.
     """
     folder = new_shared_folder(pages.sparkSession, "crawl-archives")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -115,9 +116,8 @@ def write_archives(pages: DataFrame, id: str = "page_id", url: str = "url", html
                     out = gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=6)
                 record = page_record(None if pd.isna(key) else int(key), target, text, date)
                 out.write(record.to_bytes())
-                bytes_ = len((text or "").encode())
-                rows.append((path, record.key, bytes_, record.fields["WARC-Payload-Digest"]))
-                size += bytes_
+                rows.append((path, record.key, len((text or "").encode()), record.fields["WARC-Payload-Digest"]))
+                size += len(record.block)
                 if size >= ARCHIVE_BYTES:
                     out.close()
                     raw.close()
@@ -128,7 +128,7 @@ def write_archives(pages: DataFrame, id: str = "page_id", url: str = "url", html
             raw.close()
             yield _records(rows)
 
-    rows = pages.select(F.col(id).cast("long").alias("id"), F.col(url).alias("url"), F.col(html).alias("html"))
+    rows = pages.select(exact_id(id).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"))
     return materialised(rows.mapInPandas(write, "archive string, id long, bytes long, digest string"), "archived-pages")
 
 
@@ -138,16 +138,19 @@ def _records(rows: list[tuple]) -> pd.DataFrame:
 
 
 def shared_payloads(records: DataFrame, min_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
-    """(archive, id, refers_to) per record; of equal payloads the largest id's record keeps it."""
+    """(archive, id, digest, refers_to) per record; of equal payloads the largest id's record keeps it.
+
+    Rows that repeat both the id and the payload keep it each. An id may have several payloads.
+    """
     keepers = records.where(F.col("bytes") >= min_bytes).groupBy("digest").agg(F.max("id").alias("keeper"), F.count("*").alias("n"))
     return records.join(keepers.where("n > 1").drop("n"), "digest", "left").select(
-        "archive", "id", F.when((F.col("bytes") >= min_bytes) & (F.col("id") != F.col("keeper")), F.col("keeper")).alias("refers_to"))
+        "archive", "id", "digest", F.when((F.col("bytes") >= min_bytes) & (F.col("id") != F.col("keeper")), F.col("keeper")).alias("refers_to"))
 
 
 def normalise_archives(decisions: DataFrame) -> DataFrame:
     """Rewrite archives with a gzip member per record and an index of offsets beside each.
 
-    ``decisions`` has (archive, id, refers_to) for the records of all archives. Returns the
+    ``decisions`` has (archive, id, digest, refers_to) for the records of all archives. Returns the
     (archive, records) written; the index is the archive's name with ``.idx`` and has a line of
     offset, length, type and record id for each record.
     """
@@ -155,7 +158,7 @@ def normalise_archives(decisions: DataFrame) -> DataFrame:
 
     def rewrite(rows: pd.DataFrame) -> pd.DataFrame:
         repeats = rows.dropna(subset=["refers_to"])
-        keepers = dict(zip(repeats["id"].astype(int), repeats["refers_to"].astype(int)))
+        keepers = {(None if pd.isna(i) else int(i), digest): int(k) for i, digest, k in zip(repeats["id"], repeats["digest"], repeats["refers_to"])}
         path = unique_name(folder, ".warc.gz")
         system, source = located(rows["archive"].iloc[0])
         _, target = located(path)
@@ -165,8 +168,9 @@ def normalise_archives(decisions: DataFrame) -> DataFrame:
             system.open_output_stream(target, compression=None) as out,
         ):
             for record in read_records(stream):
-                if record.key in keepers:
-                    record = as_revisit(record, keepers[record.key])
+                keeper = keepers.get((record.key, record.fields["WARC-Payload-Digest"]))
+                if keeper is not None:
+                    record = as_revisit(record, keeper)
                 member = gzip.compress(record.to_bytes(), 6, mtime=0)
                 out.write(member)
                 lines.append(f"{offset}\t{len(member)}\t{record.fields['WARC-Type']}\t{record.fields['WARC-Record-ID']}\n")
@@ -178,7 +182,8 @@ def normalise_archives(decisions: DataFrame) -> DataFrame:
     # Rows of decisions are few bytes, archives are many: a stated number of partitions keeps
     # adaptive execution from merging the rewriting of all archives into one task.
     archives = max(1, decisions.select("archive").distinct().count())
-    written = decisions.repartition(archives, "archive").groupBy("archive").applyInPandas(rewrite, "archive string, records long")
+    named = decisions.withColumns({"id": exact_id("id"), "refers_to": exact_id("refers_to")})
+    written = named.repartition(archives, "archive").groupBy("archive").applyInPandas(rewrite, "archive string, records long")
     return materialised(written, "archive-list")
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from churnwise.llm.files import located, new_shared_folder, unique_name
 from churnwise.llm.lexicon import Lexicon, compile_lexicon
 from churnwise.llm.subwords import PieceCache, tokenizer_file
+from churnwise.llm.tables import exact_id
 from churnwise.sources.tables import read_table
 
 #: Words in the lexicon, and candidates that the sketch keeps track of.
@@ -179,7 +180,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str
                     batch = batch.iloc[len(keys) :]
                     keys, ids, tokens = [], [], 0
 
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = docs.select(exact_id(id).alias("id"), F.col(text).alias("text"))
     return rows.mapInPandas(encode, "id long, ids array<int>, decoded string").withColumnRenamed("id", id)
 
 
