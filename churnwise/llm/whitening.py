@@ -13,6 +13,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -57,9 +58,10 @@ def numbered(vectors: DataFrame) -> DataFrame:
 
 
 def block_matrix(rows: DataFrame, width: int) -> BlockMatrix:
-    """The vectors ``values`` at their places ``row`` as a matrix of blocks."""
+    """The vectors ``values`` at their places ``row`` as a matrix of blocks, kept for later products."""
     dense = rows.select("row", array_to_vector("values").alias("values"))
-    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(dense, "values")).toBlockMatrix(BLOCK_ROWS, width)
+    matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(dense, "values")).toBlockMatrix(BLOCK_ROWS, width)
+    return matrix.persist(StorageLevel.MEMORY_AND_DISK)  # Spark drops it with the last reference
 
 
 def product(left: BlockMatrix, right: BlockMatrix, splits: int) -> BlockMatrix:
