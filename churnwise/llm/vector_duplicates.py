@@ -23,8 +23,11 @@ from churnwise.llm.tables import materialised
 from churnwise.sources.tables import read_table
 
 MIN_COSINE = 0.95
-#: Vectors per cell on average, rows on each side of a block, and rows to fit centres on.
-CELL_ROWS, BLOCK_ROWS, FIT_ROWS = 1_000, 2_000, 20_000
+#: Vectors per cell on average, rows on each side of a block, and rows to fit centres on. A
+#: vector is copied to every cell that it visits, and copies cost more than products.
+CELL_ROWS, BLOCK_ROWS, FIT_ROWS = 4_000, 2_000, 20_000
+#: Distances to centres that a task holds at a time.
+_DISTANCES = 4_000_000
 _ROUNDS = 10
 
 
@@ -58,12 +61,13 @@ def cells_of(rows: np.ndarray, centres: np.ndarray, min_cosine: float) -> tuple[
     """
     near = rows @ centres.T
     own = near.argmax(axis=1)
-    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+    used, place = np.unique(own, return_inverse=True)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres[used] @ centres.T))[place]
     reach = np.sqrt(2 - 2 * min_cosine)
     behind = near[np.arange(len(rows)), own][:, None] - near
     one, two = own[:, None], np.arange(len(centres))
     visited = (one == two) | ((one < two) == ((one + two) % 2 == 0))  # one of each two cells, evenly
-    return own, visited & (behind <= reach * apart[own] + 1e-9)
+    return own, visited & (behind <= reach * apart + 1e-9)
 
 
 def block_links(
@@ -128,11 +132,13 @@ def near_vectors(
     if not total:
         return rows.select(F.col("id").alias(id), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     # Centres only steer which vectors meet; every vector is then placed by them.
-    fit = classes.orderBy(F.xxhash64("id")).limit(FIT_ROWS).select("embedding").toPandas()["embedding"]
+    some = classes.where(F.pmod(F.xxhash64("id"), F.lit(max(1, total // (2 * FIT_ROWS)))) == 0)  # about twice as many as needed
+    fit = some.orderBy(F.xxhash64("id")).limit(FIT_ROWS).select("embedding").toPandas()["embedding"]
     centres = spherical_centres(unit_rows(fit, size), -(-total // CELL_ROWS))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        rows = max(1, _DISTANCES // len(centres))
+        for batch in (whole.iloc[k : k + rows] for whole in batches for k in range(0, len(whole), rows)):
             own, goes = cells_of(unit_rows(batch["embedding"], size), centres, min_cosine)
             row, cell = np.nonzero(goes)
             yield batch.iloc[row].assign(cell=cell, member=own[row] == cell)
