@@ -172,6 +172,21 @@ def _with_components(posts: DataFrame, components: DataFrame) -> DataFrame:
         {"own": F.coalesce("own", "id"), "main": F.coalesce("main", "pivot")})
 
 
+def _merged(posts: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
+    """``posts`` with components, those that ``links`` join under a common name where one step shows it.
+
+    Components that stay apart by name may still belong together. That costs comparisons later
+    on, but no link.
+    """
+    ends = _with_components(links.select(F.col("a").alias("id"), F.col("b").alias("pivot")), components)
+    renamed = ends.where("own != main").groupBy(F.greatest("own", "main").alias("old")).agg(F.min(F.least("own", "main")).alias("new"))
+    placed = _with_components(posts, components)
+    for side in ("own", "main"):
+        names = renamed.select(F.col("old").alias(side), F.col("new").alias(f"new_{side}"))
+        placed = placed.join(names, side, "left").withColumn(side, F.coalesce(f"new_{side}", side)).drop(f"new_{side}")
+    return placed
+
+
 def _components(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """(node, component) of the classes that are similar to another one."""
     posts = materialised(_postings(classes), "shingle-postings")
@@ -185,19 +200,19 @@ def _components(docs: DataFrame, classes: DataFrame) -> DataFrame:
     posts = materialised(posts.join(pivots, "key"), "shingle-pivots")
     to_pivot = posts.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
     found = connected_components(_confirmed(to_pivot, signed, sets))
-    edges = lambda: found.select(F.col("node").alias("a"), F.col("component").alias("b"))
 
+    edges = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
     placed = _with_components(posts, found)
     helpers = placed.where("own = main").groupBy("key").agg(F.max_by("id", F.xxhash64("key", "id")).alias("b"))
     second = placed.where("own != main").select("key", F.col("id").alias("a")).join(helpers, "key").select("a", "b").distinct()
-    found = connected_components(edges().unionByName(_confirmed(second, signed, sets)))
+    links = materialised(_confirmed(second, signed, sets), "second-links")
 
-    placed = _with_components(posts, found)
+    placed = materialised(_merged(posts, links, found), "placed-shingles")
     mixed = placed.where("own != main").select("key").distinct()
     unsettled = placed.join(mixed, "key", "left_semi").select("id", "own").distinct()
     rest = _pairs_across(
         _rarest_shingles(sets.join(unsettled, "id", "left_semi")), unsettled.join(sets.select("id", "parity"), "id"))
-    return connected_components(edges().unionByName(_confirmed(rest, signed, sets)))
+    return connected_components(edges.unionByName(links).unionByName(_confirmed(rest, signed, sets)))
 
 
 def _rarest_shingles(sets: DataFrame) -> DataFrame:
