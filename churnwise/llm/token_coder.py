@@ -1,10 +1,11 @@
-"""Adaptive arithmetic coding of blocks of token ids.
+"""Adaptive arithmetic coding of blocks of token ids by mixed contexts.
 
-A block predicts each id from the two before it (order 2), from the one before it (order 1)
-and from how often ids have occurred (order 0). Which of the predictions is right is coded
-with odds learned for each level of confidence in them; an id that neither context predicts is
-coded by its frequency. The block is cut into lanes that are coded in step by one model, so
-that each step is a few array operations; the decoder repeats the same steps.
+Three models predict each id: how often ids have occurred (order 0), and the ids that lately
+followed the one before it (order 1) and the two before it (order 2). Their probabilities are
+mixed into one distribution, with weights learned for each level of success that the two
+contexts have had, and the id is coded by its range in that mixture. The block is cut into
+lanes that are coded in step by one model, so that each step is a few array operations; the
+decoder repeats the same steps. All of it is integer arithmetic, alike on every machine.
 
 Blocks share nothing: each starts with an empty model and carries a checksum of its ids.
 """
@@ -20,61 +21,100 @@ BLOCK_TOKENS = 1 << 20
 _LANES, _LEAST_STEPS = 4096, 128
 #: Ids in the block, lanes, size of the vocabulary, bytes that follow, checksum of the ids.
 HEADER = struct.Struct("<5I")
-_ID_BITS, _EVENT_BITS, _CONTEXTS = 20, 12, 1 << 16
+#: Order-0 frequencies add up to 2 ** _ID_BITS, the weights of the orders to 2 ** _WEIGHT_BITS.
+_ID_BITS, _WEIGHT_BITS = 20, 10
+_BITS = _ID_BITS + _WEIGHT_BITS
+#: Followers remembered by a context of order 1 and of order 2, as powers of two.
+_MEMORY_BITS = (4, 3)
+_PAIRS = 1 << 16
+#: Level 0 is a context never seen; the others count its recent successes.
+_LEVELS = 6
 _WORD = np.uint64(32)
 _LOW_WORD = np.uint64(0xFFFFFFFF)
-_SURE = 3
+
+
+class _Context:
+    """For each context, the ids that lately followed it; each stands for an equal probability."""
+
+    def __init__(self, contexts: int, memory_bits: int):
+        self.followers = np.zeros((1 << memory_bits, contexts), np.int32)
+        self.levels = np.zeros(contexts, np.int64)
+        self.part = _ID_BITS - memory_bits
+
+    def look(self, at: np.ndarray) -> np.ndarray:
+        self.at, self.held, self.level = at, self.followers.take(at, axis=1), self.levels[at]
+        return self.level
+
+    def below(self, ids: np.ndarray) -> np.ndarray:
+        """The summed frequency of smaller ids, of 2 ** _ID_BITS."""
+        return np.add.reduce(self.held < ids, axis=0, dtype=np.uint8).astype(np.int64) << self.part
+
+    def share(self, ids: np.ndarray) -> np.ndarray:
+        """The frequency of the ids themselves, of 2 ** _ID_BITS."""
+        return np.add.reduce(self.held == ids, axis=0, dtype=np.uint8).astype(np.int64) << self.part
+
+    def learn(self, ids: np.ndarray, right: np.ndarray, slots: np.ndarray) -> None:
+        new = self.level == 0
+        self.followers[:, self.at[new]] = ids[new]
+        self.followers[slots & (len(self.followers) - 1), self.at] = ids
+        self.levels[self.at] = np.where(right, np.minimum(self.level + 1, _LEVELS - 1), np.maximum(self.level - 1, 1))
 
 
 class _Model:
-    """Predictions and odds, learned step by step from all lanes at once."""
-
-    def __init__(self, vocabulary: int):
-        self.vocabulary = vocabulary
-        self.next1, self.sure1 = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, np.int64)
-        self.next2, self.sure2 = np.zeros(_CONTEXTS, np.int64), np.zeros(_CONTEXTS, np.int64)
-        self.ids = np.zeros(vocabulary, np.int64)
-        self.events = np.ones((_SURE + 1) ** 2 * 3, np.int64)
+    """The mixture of the three orders, learned step by step from all lanes at once."""
+
+    def __init__(self, vocabulary: int, lanes: int):
+        self.vocabulary, self.lanes = vocabulary, np.arange(lanes)
+        self.one, self.two = _Context(vocabulary, _MEMORY_BITS[0]), _Context(_PAIRS, _MEMORY_BITS[1])
+        self.counts = np.zeros(vocabulary, np.int64)
+        self.credit = np.ones((3, _LEVELS**2), np.int64)
         self.step = 0
         self._refresh()
 
     def _refresh(self) -> None:
-        """Turn the counts into frequencies of a fixed sum, none of them zero."""
+        """Turn counts into frequencies, and credit into weights, of fixed sums and none zero."""
         spare = (1 << _ID_BITS) - self.vocabulary
-        share = 1 + self.ids * spare // max(1, int(self.ids.sum()))
-        share[0] += (1 << _ID_BITS) - share.sum()
-        self.id_end = np.cumsum(share)
-        self.id_share, self.id_begin = share.astype(np.uint64), (self.id_end - share).astype(np.uint64)
-        counts = self.events.reshape(-1, 3)
-        odds = 1 + counts * ((1 << _EVENT_BITS) - 3) // counts.sum(axis=1, keepdims=True)
-        odds[:, 2] += (1 << _EVENT_BITS) - odds.sum(axis=1)
-        ends = np.cumsum(odds, axis=1)
-        self.odds, self.odds_begin = odds.ravel().astype(np.uint64), (ends - odds).ravel().astype(np.uint64)
-        self.first_end, self.second_end = ends[:, 0].astype(np.uint64), ends[:, 1].astype(np.uint64)
+        self.often = 1 + self.counts * spare // max(1, int(self.counts.sum()))
+        self.often[0] += (1 << _ID_BITS) - self.often.sum()
+        self.begin = np.cumsum(self.often) - self.often
+        self.weights = 1 + self.credit * ((1 << _WEIGHT_BITS) - 3) // self.credit.sum(axis=0)
+        self.weights[0] += (1 << _WEIGHT_BITS) - self.weights.sum(axis=0)
 
     def look(self, last: np.ndarray, before: np.ndarray) -> None:
-        """Read what the contexts of this step predict."""
-        self.last, self.context = last, (before * 0x9E3B1 + last * 0x85EB5) & (_CONTEXTS - 1)
-        self.guess1, self.trust1 = self.next1[last], self.sure1[last]
-        self.guess2, self.trust2 = self.next2[self.context], self.sure2[self.context]
-        self.level = self.trust2 * (_SURE + 1) + self.trust1
-
-    def learn(self, ids: np.ndarray, event: np.ndarray) -> None:
-        """Take in the ids of this step."""
-        for guess, trust, nexts, sure, at in (
-            (self.guess1, self.trust1, self.next1, self.sure1, self.last),
-            (self.guess2, self.trust2, self.next2, self.sure2, self.context),
-        ):
-            right = guess == ids
-            nexts[at] = np.where(trust > 0, guess, ids)
-            sure[at] = np.where(right, np.minimum(trust + 1, _SURE), np.maximum(trust - 1, 0))
-        self.events += np.bincount(self.level * 3 + event, minlength=len(self.events))
-        self.ids += np.bincount(ids, minlength=self.vocabulary) if len(ids) > 64 else 0
-        if len(ids) <= 64:
-            np.add.at(self.ids, ids, 1)
+        """Read what the contexts of this step predict, and how far to trust each order."""
+        pair = (before * 0x9E3B1 + last * 0x85EB5) & (_PAIRS - 1)
+        self.level = self.one.look(last) * _LEVELS + self.two.look(pair)
+        self.weight = self.weights.take(self.level, axis=1)
+
+    def below(self, ids: np.ndarray) -> np.ndarray:
+        """Where the ids' ranges begin in the mixture, of 2 ** _BITS."""
+        small = ids.astype(np.int32)
+        return self.weight[0] * self.begin[ids] + self.weight[1] * self.one.below(small) + self.weight[2] * self.two.below(small)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The ids whose ranges hold the values, by bisection."""
+        ids = np.zeros(len(values), np.int64)
+        for bit in reversed(range((self.vocabulary - 1).bit_length())):
+            higher = ids + (1 << bit)
+            inside = np.minimum(higher, self.vocabulary - 1)
+            ids = np.where((higher < self.vocabulary) & (self.below(inside) <= values), higher, ids)
+        return ids
+
+    def learn(self, ids: np.ndarray) -> np.ndarray:
+        """Take in the ids of this step; returns the sizes of their ranges in the mixture."""
+        small = ids.astype(np.int32)
+        parts = self.weight * np.stack([self.often[ids], self.one.share(small), self.two.share(small)])
+        size = parts.sum(axis=0)
+        for order in range(3):  # sums of whole numbers below 2 ** 53 are exact
+            earned = np.bincount(self.level, (parts[order] << _WEIGHT_BITS) // size, _LEVELS**2)
+            self.credit[order] += earned.astype(np.int64)
+        self.one.learn(ids, parts[1] > 0, self.lanes + self.step)
+        self.two.learn(ids, parts[2] > 0, self.lanes + self.step)
+        np.add.at(self.counts, ids, 1)
         self.step += 1
         if self.step % 16 == 0 or self.step & (self.step - 1) == 0:
             self._refresh()
+        return size
 
 
 def _lanes_of(tokens: int) -> tuple[int, int]:
@@ -90,33 +130,22 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     rows = np.ascontiguousarray(rows.reshape(lanes, steps).T)
     everyone = np.arange(lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    words, at = np.zeros((2 * steps + 2, lanes), np.uint64), np.zeros(lanes, np.int64)
-
-    def put(who: np.ndarray, begin: np.ndarray, share: np.ndarray, bits: int) -> None:
-        unit = span[who] >> np.uint64(bits)
-        old = low[who]
-        new, width = old + begin * unit, share * unit
-        over = new < old
-        if over.any():  # a carry into the last word, settled at the end
-            words[at[who[over]] - 1, who[over]] += np.uint64(1)
-        short = np.flatnonzero(width <= _LOW_WORD)
-        out = who[short]
-        words[at[out], out] = new[short] >> _WORD
-        at[out] += 1
-        new[short] <<= _WORD
-        width[short] <<= _WORD
-        low[who], span[who] = new, width
-
-    model = _Model(vocabulary)
+    words, at = np.zeros((steps + 2, lanes), np.uint64), np.zeros(lanes, np.int64)
+
+    model = _Model(vocabulary, lanes)
     last = before = np.zeros(lanes, np.int64)
     for now in rows:
         model.look(last, before)
-        event = np.where(now == model.guess2, 0, np.where(now == model.guess1, 1, 2))
-        code = model.level * 3 + event
-        put(everyone, model.odds_begin[code], model.odds[code], _EVENT_BITS)
-        new = np.flatnonzero(event == 2)
-        put(new, model.id_begin[now[new]], model.id_share[now[new]], _ID_BITS)
-        model.learn(now, event)
+        unit, old = span >> np.uint64(_BITS), low
+        low = old + model.below(now).astype(np.uint64) * unit
+        span = model.learn(now).astype(np.uint64) * unit
+        over = np.flatnonzero(low < old)  # a carry into the last word, settled at the end
+        words[at[over] - 1, over] += np.uint64(1)
+        short = np.flatnonzero(span <= _LOW_WORD)
+        words[at[short], short] = low[short] >> _WORD
+        at[short] += 1
+        low[short] <<= _WORD
+        span[short] <<= _WORD
         last, before = now, last
     for word in (low >> _WORD, low & _LOW_WORD):
         words[at, everyone] = word
@@ -137,38 +166,20 @@ def decode_block(header: bytes, body: bytes) -> np.ndarray:
     words = np.zeros((lanes, int(counts.max()) + 2), np.uint64)
     words[np.arange(words.shape[1]) < counts[:, None]] = np.frombuffer(body, "<u4", offset=4 * lanes)
     words = np.ascontiguousarray(words.T)
-    everyone = np.arange(lanes)
     code, span, at = (words[0] << _WORD) | words[1], np.full(lanes, 2**64 - 1, np.uint64), np.full(lanes, 2)
-
-    def value(who: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        unit = span[who] >> np.uint64(bits)
-        return unit, np.minimum(code[who] // unit, np.uint64((1 << bits) - 1))
-
-    def take(who: np.ndarray, unit: np.ndarray, begin: np.ndarray, share: np.ndarray) -> None:
-        rest, width = code[who] - begin * unit, share * unit
-        short = np.flatnonzero(width <= _LOW_WORD)
-        lane = who[short]
-        rest[short] = (rest[short] << _WORD) | words[at[lane], lane]
-        at[lane] += 1
-        width[short] <<= _WORD
-        code[who], span[who] = rest, width
-
-    model = _Model(vocabulary)
+    model = _Model(vocabulary, lanes)
     rows = np.empty((steps, lanes), np.int64)
     last = before = np.zeros(lanes, np.int64)
     for row in rows:
         model.look(last, before)
-        unit, found = value(everyone, _EVENT_BITS)
-        event = (found >= model.first_end[model.level]).astype(np.int64) + (found >= model.second_end[model.level])
-        drawn = model.level * 3 + event
-        take(everyone, unit, model.odds_begin[drawn], model.odds[drawn])
-        row[:] = np.where(event == 0, model.guess2, model.guess1)
-        new = np.flatnonzero(event == 2)
-        unit, found = value(new, _ID_BITS)
-        ids = np.searchsorted(model.id_end, found.astype(np.int64), side="right")
-        take(new, unit, model.id_begin[ids], model.id_share[ids])
-        row[new] = ids
-        model.learn(row, event)
+        unit = span >> np.uint64(_BITS)
+        row[:] = model.find(np.minimum(code // unit, np.uint64((1 << _BITS) - 1)).astype(np.int64))
+        code = code - model.below(row).astype(np.uint64) * unit
+        span = model.learn(row).astype(np.uint64) * unit
+        short = np.flatnonzero(span <= _LOW_WORD)
+        code[short] = (code[short] << _WORD) | words[at[short], short]
+        at[short] += 1
+        span[short] <<= _WORD
         last, before = row, last
     ids = rows.T.reshape(-1)[:tokens].astype(np.uint32)
     if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:

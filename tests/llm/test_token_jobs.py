@@ -78,6 +78,16 @@ def test_coded_blocks_decode_exactly(tokens, vocabulary):
         assert (token_coder.decode_block(header, body) == ids).all()
 
 
+def test_contexts_save_what_frequencies_alone_can_not():
+    # Made-up ids: each is one of three followers of the id before it, all ids about as frequent.
+    random = np.random.default_rng(5)
+    ids = [0]
+    for step in random.integers(1, 4, 60_000):
+        ids.append((ids[-1] * 7 + int(step) * 131) % 1000)
+    data = token_coder.encode_block(np.array(ids, np.uint32), 1000)
+    assert len(data) * 8 / len(ids) < 0.5 * np.log2(1000)
+
+
 def test_a_damaged_block_is_noticed():
     data = bytearray(token_coder.encode_block(np.arange(2000, dtype=np.uint32), 3000))
     data[-9] ^= 1  # damaged for the test
