@@ -208,7 +208,7 @@ def metric_set(scored: DataFrame, threshold: float) -> dict:
     return out
 
 
-def _slug(name: str) -> str:
+def slug(name: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_")
 
 
@@ -231,7 +231,7 @@ def _test_and_save(candidate: Candidate, model: Model, inputs: FittedInputs, thr
     scored = _scored(model, inputs, "test")
     test = metric_set(scored, threshold)
     scored.unpersist()
-    path = f"{output_dir.rstrip('/')}/models/{_slug(candidate.name)}"
+    path = f"{output_dir.rstrip('/')}/models/{slug(candidate.name)}"
     save_model(scored.sparkSession, model, candidate.name, inputs.preprocessor, threshold, path,
                {"validation_metrics": validation, "test_metrics": test})
     return ModelResult(candidate.name, threshold, validation, test, path, model, inputs.preprocessor)
@@ -243,7 +243,7 @@ def _inputs(rows: DataFrame, config: TrainingConfig, *splits: str) -> FittedInpu
 
 def _checked(candidates: Sequence[Candidate]) -> list[Candidate]:
     """The candidates, which must have different names and model folders."""
-    repeated = [name for name, count in Counter(_slug(c.name) for c in candidates).items() if count > 1]
+    repeated = [name for name, count in Counter(slug(c.name) for c in candidates).items() if count > 1]
     if repeated or not candidates:
         raise ValueError(f"repeated names: {repeated}" if repeated else "no classifier to train")
     return list(candidates)
