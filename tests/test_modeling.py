@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from churnwise.operators import models as ml
@@ -134,6 +135,27 @@ def test_models_score_in_unit_interval_and_forest_has_importances(spark):
     assert all(p["prediction"] == int(p["score"] >= 0.5) for p in preds)
 
 
+def test_regression_reads_correlated_features_few_times(spark):
+    random = np.random.default_rng(5)
+    base = random.normal(size=(300, 4))
+    x = np.hstack([base, base @ random.normal(size=(4, 4)) + 0.02 * random.normal(size=(300, 4)), base[:, :1] > 0])
+    y = (base[:, 0] + random.normal(size=300) > 0).astype(int)
+    weight = np.where(y == 1, 0.7, 1.6)
+    rows = [(Vectors.dense(a), int(b), float(c)) for a, b, c in zip(x, y, weight)]
+    train = spark.createDataFrame(rows, ["features", "label", "weight"])
+    spark.sparkContext.setJobGroup("regression", "fit")
+    try:
+        model = ml.fit_classifier(ml.logistic_regression(), train)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("regression"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs <= 40
+    beta = np.append(model.coefficients.toArray(), model.intercept)
+    # At the optimum of the weighted loss with its penalty, all slopes are zero.
+    error = weight * (1 / (1 + np.exp(-(x @ beta[:-1] + beta[-1]))) - y)
+    assert np.append(x.T @ error + beta[:-1], error.sum()) == pytest.approx(np.zeros(10), abs=1e-4)
+
+
 def test_sketch_medians_are_actual_middle_values(spark):
     rows = [(i, float(i)) for i in range(1001)]
     df = spark.createDataFrame(rows, "account_id bigint, x double")
