@@ -36,3 +36,13 @@ def test_tables_without_rows(spark):
     assert host_links.score_hosts(none, reviews).isEmpty()
     pages = spark.createDataFrame([(1, "http://a.org", ["http://b.org"])], PAGES)
     assert {tuple(r) for r in host_links.score_hosts(pages, reviews).collect()} == {("a.org", 0.0, 0.0), ("b.org", 0.0, 0.0)}
+
+
+def test_a_mixture_of_few_rounds_solves_small_equations():
+    step, start = np.array([[0.1, 0.7, 0.0], [0.5, 0.0, 0.8], [0.2, 0.1, 0.05]]), np.array([0.15, 0.0, 0.0])
+    rounds = [start]
+    for _ in range(4):
+        rounds.append(start + step @ rounds[-1])
+    changes = np.diff(rounds, axis=0)
+    mixed = host_links._mixture(changes @ changes.T) @ np.array(rounds[1:])
+    assert mixed == pytest.approx(np.linalg.solve(np.eye(3) - step, start), abs=1e-6)
