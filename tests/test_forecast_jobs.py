@@ -121,3 +121,12 @@ def test_usage_trend_includes_the_first_moment_of_each_period(spark):
             ("A", cutoff - 2 * days - dt.timedelta(seconds=1), 10_000), ("A", cutoff - days, None)]
     usage = spark.createDataFrame(rows, "account_id string, usage_date timestamp_ntz, usage_count long")
     assert [tuple(r) for r in jobs.usage_trend(usage, snap.timestamp_literal(cutoff)).collect()] == [("A", 10, 1100)]
+
+
+def test_accounts_are_repeated_per_month_only_after_the_last_shuffle(spark, mid_dir):
+    typed = load_typed_tables(spark, mid_dir)
+    panel = monthly.forecast_panel(typed, snap.observation_end_value(typed))
+    plan = panel._jdf.queryExecution().optimizedPlan().toString()
+    # The plan lists the last step first.
+    assert plan.index("Generate explode") < plan.index("Window [")
+    assert "Generate explode" not in plan[plan.index("Window ["):]
