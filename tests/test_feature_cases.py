@@ -227,3 +227,17 @@ def test_flagship_scans_read_only_needed_columns(spark, small_dir):
     for unused in ("feedback_text", "reason_code", "refund_amount_usd", "plan_tier:string,seats:bigint,mrr"):
         assert all(unused not in s for s in schemas), unused
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_usage_is_not_sorted_to_find_its_subscription(spark):
+    day = dt.datetime(2024, 1, 1)
+    usage = spark.createDataFrame(
+        [(1, "S1", day, "export", 2, 3, 0, False), (2, "S1", day + dt.timedelta(days=9), "export", 2, 3, 0, False),
+         (3, "S2", day, "export", 2, 3, 0, False), (4, None, day, "export", 2, 3, 0, False)],
+        "usage_id long, subscription_id string, usage_date timestamp_ntz, feature_name string, usage_count long, "
+        "usage_duration_secs long, error_count long, is_beta_feature boolean")
+    owners = spark.createDataFrame([("S1", "A1", day), (None, "A1", day)], "subscription_id string, account_id string, snapshot_date timestamp_ntz")
+    seen = snap.usage_at_snapshot(usage, owners)
+    assert [(r["usage_id"], r["account_id"]) for r in seen.collect()] == [(1, "A1")]
+    plan = seen._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
