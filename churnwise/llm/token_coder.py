@@ -31,86 +31,112 @@ _PAIRS = 1 << 16
 _LEVELS = 6
 _WORD = np.uint64(32)
 _LOW_WORD = np.uint64(0xFFFFFFFF)
+#: The level that follows each, first for a context that was wrong, then for one that was right.
+_NEXT_LEVELS = np.clip([np.arange(_LEVELS) - 1, np.arange(_LEVELS) + 1], 1, _LEVELS - 1).astype(np.uint8).reshape(-1)
 
 
 class _Context:
     """For each context, the ids that lately followed it; each stands for an equal probability."""
 
-    def __init__(self, contexts: int, memory_bits: int):
-        self.followers = np.zeros((1 << memory_bits, contexts), np.int32)
-        self.levels = np.zeros(contexts, np.int64)
-        self.part = _ID_BITS - memory_bits
+    def __init__(self, contexts: int, memory_bits: int, kind: type):
+        self.size, self.part = 1 << memory_bits, np.int32(_ID_BITS - memory_bits)
+        self.followers = np.zeros((contexts, self.size), kind)
+        self.levels = np.zeros(contexts, np.uint8)
 
-    def look(self, at: np.ndarray) -> np.ndarray:
-        self.at, self.held, self.level = at, self.followers.take(at, axis=1), self.levels[at]
-        return self.level
+    def look(self, at: np.ndarray, held: np.ndarray) -> None:
+        """Copy what followed these contexts to ``held``, a row for each place in memory."""
+        self.at, self.level = at, self.levels.take(at, mode="clip")
+        held[:] = self.followers.take(at, axis=0, mode="clip").T
 
-    def below(self, ids: np.ndarray) -> np.ndarray:
-        """The summed frequency of smaller ids, of 2 ** _ID_BITS."""
-        return np.add.reduce(self.held < ids, axis=0, dtype=np.uint8).astype(np.int64) << self.part
+    def weigh(self, weight: np.ndarray) -> None:
+        """Take the weight of this order, for each lane."""
+        self.each = weight << self.part
 
-    def share(self, ids: np.ndarray) -> np.ndarray:
-        """The frequency of the ids themselves, of 2 ** _ID_BITS."""
-        return np.add.reduce(self.held == ids, axis=0, dtype=np.uint8).astype(np.int64) << self.part
+    def mass(self, chosen: np.ndarray) -> np.ndarray:
+        """The weighted frequency of the chosen followers, of 2 ** _BITS."""
+        return self.each * np.add.reduce(chosen, axis=0, dtype=np.uint8).astype(np.int32)
 
     def learn(self, ids: np.ndarray, right: np.ndarray, slots: np.ndarray) -> None:
-        new = self.level == 0
-        self.followers[:, self.at[new]] = ids[new]
-        self.followers[slots & (len(self.followers) - 1), self.at] = ids
-        self.levels[self.at] = np.where(right, np.minimum(self.level + 1, _LEVELS - 1), np.maximum(self.level - 1, 1))
+        new = np.flatnonzero(self.level == 0)
+        if len(new):
+            self.followers[self.at[new]] = ids[new, None]
+        self.followers.reshape(-1)[self.at * self.size + (slots & (self.size - 1))] = ids
+        self.levels[self.at] = _NEXT_LEVELS.take(right * np.uint8(_LEVELS) + self.level, mode="clip")
 
 
 class _Model:
-    """The mixture of the three orders, learned step by step from all lanes at once."""
-
-    def __init__(self, vocabulary: int, lanes: int):
-        self.vocabulary, self.lanes = vocabulary, np.arange(lanes)
-        self.one, self.two = _Context(vocabulary, _MEMORY_BITS[0]), _Context(_PAIRS, _MEMORY_BITS[1])
+    """The mixture of the three orders, learned step by step from all lanes at once.
+
+    Frequencies stay below 2 ** 31, and ids are compared in the smallest type that holds them.
+    """
+
+    def __init__(self, vocabulary: int, rows: np.ndarray):
+        self.vocabulary, self.rows, self.lanes = vocabulary, rows, np.arange(rows.shape[1])
+        self.kind = np.uint16 if vocabulary <= 1 << 16 else np.int32
+        self.one, self.two = _Context(vocabulary, _MEMORY_BITS[0], self.kind), _Context(_PAIRS, _MEMORY_BITS[1], self.kind)
+        # What followed the contexts of this step, first of order 1, and room to compare it.
+        self.held = np.empty((self.one.size + self.two.size, len(self.lanes)), self.kind)
+        self.chosen = np.empty(self.held.shape, bool)
         self.counts = np.zeros(vocabulary, np.int64)
         self.credit = np.ones((3, _LEVELS**2), np.int64)
-        self.step = 0
+        self.bits = (vocabulary - 1).bit_length()
+        # Numbers that are no ids lie above all of them.
+        self.begin = np.full(1 << self.bits, 1 << _ID_BITS, np.int32)
+        self.step = self.counted = 0
         self._refresh()
 
     def _refresh(self) -> None:
         """Turn counts into frequencies, and credit into weights, of fixed sums and none zero."""
+        self.counts += np.bincount(self.rows[self.counted : self.step].reshape(-1), minlength=self.vocabulary)
+        self.counted = self.step
         spare = (1 << _ID_BITS) - self.vocabulary
-        self.often = 1 + self.counts * spare // max(1, int(self.counts.sum()))
-        self.often[0] += (1 << _ID_BITS) - self.often.sum()
-        self.begin = np.cumsum(self.often) - self.often
-        self.weights = 1 + self.credit * ((1 << _WEIGHT_BITS) - 3) // self.credit.sum(axis=0)
-        self.weights[0] += (1 << _WEIGHT_BITS) - self.weights.sum(axis=0)
+        often = 1 + self.counts * spare // max(1, int(self.counts.sum()))
+        often[0] += (1 << _ID_BITS) - often.sum()
+        self.often = often.astype(np.int32)
+        self.begin[: self.vocabulary] = np.cumsum(often) - often
+        weights = 1 + self.credit * ((1 << _WEIGHT_BITS) - 3) // self.credit.sum(axis=0)
+        weights[0] += (1 << _WEIGHT_BITS) - weights.sum(axis=0)
+        self.weights = weights.astype(np.int32)
 
     def look(self, last: np.ndarray, before: np.ndarray) -> None:
         """Read what the contexts of this step predict, and how far to trust each order."""
-        pair = (before * 0x9E3B1 + last * 0x85EB5) & (_PAIRS - 1)
-        self.level = self.one.look(last) * _LEVELS + self.two.look(pair)
-        self.weight = self.weights.take(self.level, axis=1)
+        self.one.look(last, self.held[: self.one.size])
+        self.two.look((before * 0x9E3B1 + last * 0x85EB5) & (_PAIRS - 1), self.held[self.one.size :])
+        self.level = (self.one.level * np.uint8(_LEVELS) + self.two.level).astype(np.intp)
+        self.weight, one, two = (weights.take(self.level, mode="clip") for weights in self.weights)
+        self.one.weigh(one)
+        self.two.weigh(two)
+
+    def _masses(self, compare: np.ufunc, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For both contexts, the weighted frequency of the followers that compare so with the ids."""
+        chosen = compare(self.held, ids, out=self.chosen).view(np.uint8)
+        return self.one.mass(chosen[: self.one.size]), self.two.mass(chosen[self.one.size :])
 
     def below(self, ids: np.ndarray) -> np.ndarray:
         """Where the ids' ranges begin in the mixture, of 2 ** _BITS."""
-        small = ids.astype(np.int32)
-        return self.weight[0] * self.begin[ids] + self.weight[1] * self.one.below(small) + self.weight[2] * self.two.below(small)
+        one, two = self._masses(np.less, ids.astype(self.kind))
+        one += two
+        one += self.weight * self.begin.take(ids, mode="clip")
+        return one
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The ids whose ranges hold the values, by bisection."""
         ids = np.zeros(len(values), np.int64)
-        for bit in reversed(range((self.vocabulary - 1).bit_length())):
-            higher = ids + (1 << bit)
-            inside = np.minimum(higher, self.vocabulary - 1)
-            ids = np.where((higher < self.vocabulary) & (self.below(inside) <= values), higher, ids)
+        for bit in reversed(range(self.bits)):
+            ids += (self.below(ids + (1 << bit)) <= values).astype(np.int64) << bit
         return ids
 
     def learn(self, ids: np.ndarray) -> np.ndarray:
-        """Take in the ids of this step; returns the sizes of their ranges in the mixture."""
-        small = ids.astype(np.int32)
-        parts = self.weight * np.stack([self.often[ids], self.one.share(small), self.two.share(small)])
-        size = parts.sum(axis=0)
-        for order in range(3):  # sums of whole numbers below 2 ** 53 are exact
-            earned = np.bincount(self.level, (parts[order] << _WEIGHT_BITS) // size, _LEVELS**2)
+        """Take in the ids of this step, the next of ``rows``; returns the sizes of their ranges."""
+        small = ids.astype(self.kind)
+        parts = self.weight * self.often.take(ids), *self._masses(np.equal, small)
+        size = parts[0] + parts[1] + parts[2]
+        scale = float(1 << _WEIGHT_BITS)
+        for order, part in enumerate(parts):  # quotients of such small numbers round down exactly
+            earned = np.bincount(self.level, np.floor(part * scale / size), _LEVELS**2)
             self.credit[order] += earned.astype(np.int64)
-        self.one.learn(ids, parts[1] > 0, self.lanes + self.step)
-        self.two.learn(ids, parts[2] > 0, self.lanes + self.step)
-        np.add.at(self.counts, ids, 1)
+        self.one.learn(small, parts[1] > 0, self.lanes + self.step)
+        self.two.learn(small, parts[2] > 0, self.lanes + self.step)
         self.step += 1
         if self.step % 16 == 0 or self.step & (self.step - 1) == 0:
             self._refresh()
@@ -132,7 +158,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     words, at = np.zeros((steps + 2, lanes), np.uint64), np.zeros(lanes, np.int64)
 
-    model = _Model(vocabulary, lanes)
+    model = _Model(vocabulary, rows)
     last = before = np.zeros(lanes, np.int64)
     for now in rows:
         model.look(last, before)
@@ -167,13 +193,13 @@ def decode_block(header: bytes, body: bytes) -> np.ndarray:
     words[np.arange(words.shape[1]) < counts[:, None]] = np.frombuffer(body, "<u4", offset=4 * lanes)
     words = np.ascontiguousarray(words.T)
     code, span, at = (words[0] << _WORD) | words[1], np.full(lanes, 2**64 - 1, np.uint64), np.full(lanes, 2)
-    model = _Model(vocabulary, lanes)
     rows = np.empty((steps, lanes), np.int64)
+    model = _Model(vocabulary, rows)
     last = before = np.zeros(lanes, np.int64)
     for row in rows:
         model.look(last, before)
         unit = span >> np.uint64(_BITS)
-        row[:] = model.find(np.minimum(code // unit, np.uint64((1 << _BITS) - 1)).astype(np.int64))
+        row[:] = model.find(np.minimum(code // unit, np.uint64((1 << _BITS) - 1)).astype(np.int32))
         code = code - model.below(row).astype(np.uint64) * unit
         span = model.learn(row).astype(np.uint64) * unit
         short = np.flatnonzero(span <= _LOW_WORD)

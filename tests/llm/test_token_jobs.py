@@ -88,6 +88,14 @@ def test_contexts_save_what_frequencies_alone_can_not():
     assert len(data) * 8 / len(ids) < 0.5 * np.log2(1000)
 
 
+@pytest.mark.parametrize(("vocabulary", "checksum"), [(3000, 3525944154), (50_257, 3322878901), (100_000, 791711434)])
+def test_blocks_stay_readable_by_other_versions(vocabulary, checksum):
+    # Made-up ids, some of them frequent. Files outlive the code, so their bytes must not change.
+    n = np.arange(70_000, dtype=np.uint64)
+    ids = n * n // 7 % 1009 * (n % 5) * max(1, vocabulary // 4100) % vocabulary
+    assert zlib.crc32(token_coder.encode_block(ids.astype(np.uint32), vocabulary)) == checksum
+
+
 def test_a_damaged_block_is_noticed():
     data = bytearray(token_coder.encode_block(np.arange(2000, dtype=np.uint32), 3000))
     data[-9] ^= 1  # damaged for the test
