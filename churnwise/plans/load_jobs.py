@@ -52,6 +52,8 @@ def judge_rows(raw: RawTables) -> dict[str, DataFrame]:
     accounts = tables["accounts"].where("account_id IS NOT NULL").select("account_id", F.lit(True).alias("_known"))
     known = F.col("_known").isNotNull()
     owned = tables["subscriptions"].where("subscription_id IS NOT NULL").join(accounts, "account_id").select("subscription_id", "_known")
+    # Subscriptions are far fewer than events, so tasks look them up and needn't sort whole events.
+    owned = owned.hint("shuffle_hash")
     judged = {"accounts": tables["accounts"].withColumn("outcome", F.lit(CLEAN))}
     for name in ("subscriptions", "feature_usage", "support_tickets", "churn_events"):
         owners, key = (owned, "subscription_id") if name == "feature_usage" else (accounts, "account_id")

@@ -17,7 +17,7 @@ from churnwise.plans import load_jobs
 from churnwise.plans import training as tr
 from churnwise.plans.feature_jobs import load_typed_tables
 from churnwise.schemas import RAW_SCHEMAS
-from churnwise.sources.tables import RawTables
+from churnwise.sources.tables import RawTables, read_raw_tables
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, tables_dir
 
@@ -28,6 +28,12 @@ def test_validated_load_matches_sql(spark, folder):
     assert_same_rows(load_jobs.validated_load(spark, path), duck_for(path), load_jobs.VALIDATED_LOAD_SQL)
 
 
+def test_events_are_not_sorted_to_find_their_subscription(spark, small_dir):
+    judged = load_jobs.judge_rows(read_raw_tables(spark, small_dir))["feature_usage"]
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [subscription_id" in plan
+
+
 def test_every_row_is_loaded_or_set_aside(spark, tmp_path):
     # Made-up exports: a subscription of an unknown account, and its usage.
     given = {
